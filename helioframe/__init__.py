@@ -7,4 +7,6 @@ name under a root folder); ``operators`` holds the reusable transformations,
 parsers, and ``streaming`` the Structured Streaming forms.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["config", "session"]

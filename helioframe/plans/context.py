@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.config import FeatureConfig, FoldConfig, SplitConfig
-from helioframe.operators import evaluation, features, splits
+from helioframe.config import HORIZONS, FeatureConfig, FoldConfig, MonitorConfig, SplitConfig
+from helioframe.operators import evaluation, features, monitoring, registry, serving, splits
 from helioframe.sources.readings import canonical_series
+from helioframe.sources.requests import validate_requests
 from helioframe.sources.tables import read_table
 
 
@@ -21,12 +22,14 @@ class Tables:
         features_cfg: FeatureConfig = FeatureConfig(),
         split_cfg: SplitConfig = SplitConfig(),
         fold_cfg: FoldConfig = FoldConfig(),
+        monitor_cfg: MonitorConfig = MonitorConfig(),
     ):
         self.spark = spark
         self.root = root
         self.fcfg = features_cfg
         self.scfg = split_cfg
         self.kcfg = fold_cfg
+        self.mcfg = monitor_cfg
         self._memo: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -100,3 +103,63 @@ class Tables:
     @property
     def forecast(self) -> DataFrame:
         return self._get("forecast", lambda: evaluation.persistence_forecast(self.pframe, cfg=self.fcfg))
+
+    # Monitoring over the replay split.
+
+    @property
+    def origin_rows(self) -> DataFrame:
+        """Feature rows of the replay split that can be scored: each site's last ``max_h`` replay rows are dropped."""
+
+        def build():
+            from helioframe.functions.timecols import utc_date
+            from helioframe.operators.windows import with_positions
+
+            replay = self.features_split.filter(F.col("split") == "replay").drop("split")
+            p = with_positions(replay, ["site_id"], ["period_end"], utc_date(F.col("period_end")))
+            n = replay.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
+            return p.join(n, "site_id").filter(F.col("pos") < F.col("_n") - max(HORIZONS)).drop("pos", "_n")
+
+        return self._get("origin_rows", build)
+
+    @property
+    def truth_frame(self) -> DataFrame:
+        def build():
+            clean_replay = splits.label_splits(self.clean, self.bounds).filter(F.col("split") == "replay")
+            return monitoring.truth_frame(self.origin_rows, clean_replay, self.sites)
+
+        return self._get("truth_frame", build)
+
+    @property
+    def residuals(self) -> DataFrame:
+        return self._get("residuals", lambda: monitoring.replay_residuals(self.truth_frame, self.mcfg))
+
+    @property
+    def rolling(self) -> DataFrame:
+        return self._get("rolling", lambda: monitoring.rolling_error(self.residuals, self.mcfg))
+
+    @property
+    def psi_reference(self) -> DataFrame:
+        def build():
+            train = self.features_split.filter(F.col("split") == "train")
+            ok = self.bounds.filter(F.col("status") == "ok").select("site_id")
+            return monitoring.psi_reference(train, ok, self.mcfg)
+
+        return self._get("psi_reference", build)
+
+    @property
+    def rolling_psi(self) -> DataFrame:
+        return self._get("rolling_psi", lambda: monitoring.rolling_psi(self.origin_rows, self.psi_reference, self.mcfg))
+
+    # Serving and registry logs.
+
+    @property
+    def calls(self) -> DataFrame:
+        return self._get("calls", lambda: serving.unique_calls(self.table("serving_log")))
+
+    @property
+    def validated(self) -> DataFrame:
+        return self._get("validated", lambda: validate_requests(self.table("score_requests")))
+
+    @property
+    def metrics(self) -> DataFrame:
+        return self._get("metrics", lambda: registry.metric_keys(self.table("run_metrics")))
