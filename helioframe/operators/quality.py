@@ -87,7 +87,8 @@ def check_duplicates(readings: DataFrame) -> DataFrame:
         F.sum(F.col("_c") - 1).alias("n_duplicate"),
         F.min(F.when(F.col("_c") > 1, F.col("period_end"))).alias("first_dup_ts"),
     )
-    exact = p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("_c")).groupBy("site_id").agg(F.sum(F.col("_c") - 1).alias("n_exact"))
+    raw = with_parsed_time(readings).filter(F.col("time_status") == "ok").select(*readings.columns)
+    exact = raw.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("_c")).groupBy("site_id").agg(F.sum(F.col("_c") - 1).alias("n_exact"))
     return dup.join(exact, "site_id").select("site_id", "n_duplicate", "n_exact", "first_dup_ts")
 
 
