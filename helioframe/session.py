@@ -8,10 +8,19 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "helioframe") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "helioframe", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and job
+    output; on a cluster it must be reachable from every executor.
+    """
+    b = SparkSession.builder
+    if checkpoint_dir:
+        b = b.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        b.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -41,8 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="helioframe-")
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not current.isDefined():
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 

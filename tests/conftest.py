@@ -15,10 +15,9 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark(tmp_path_factory):
     from helioframe.session import build_session
 
-    s = build_session(master="local[4]", shuffle_partitions=8, app="helioframe-tests")
+    folder = str(tmp_path_factory.mktemp("checkpoints"))
+    s = build_session(master="local[4]", shuffle_partitions=8, app="helioframe-tests", checkpoint_dir=folder)
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
     yield s
     s.stop()
 
