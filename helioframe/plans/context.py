@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helioframe.config import HORIZONS, FeatureConfig, FoldConfig, MonitorConfig, SplitConfig
 from helioframe.operators import evaluation, features, monitoring, registry, serving, splits
+from helioframe.session import ship_package
 from helioframe.sources.readings import canonical_series
 from helioframe.sources.requests import validate_requests
 from helioframe.sources.tables import read_table
@@ -31,6 +32,7 @@ class Tables:
         self.kcfg = fold_cfg
         self.mcfg = monitor_cfg
         self._memo: dict[str, DataFrame] = {}
+        ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._memo:

@@ -67,3 +67,27 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    Jobs that run Python on executors (grouped pandas functions, stateful
+    stream functions) need the package there; it is zipped into the shared
+    folder and added with ``addPyFile``, which works the same in local mode
+    and on a cluster.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = new_output_dir(spark, "pyfiles")
+    archive = shutil.make_archive(os.path.join(target, "helioframe"), "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -241,3 +241,23 @@ def test_request_reject_reasons(spark, body, reason):
 
     df = spark.createDataFrame([(1, 1, T0, body)], "request_id long, site_id long, received_at timestamp, body string")
     assert validate_requests(df).collect()[0]["reason"] == reason
+
+
+def test_boosted_trees_learn_and_round_trip(spark):
+    import numpy as np
+
+    from helioframe.operators import trees
+
+    rnd = np.random.default_rng(1)
+    x = rnd.normal(size=(600, 5))
+    y = 3 * x[:, 0] + np.where(x[:, 1] > 0, 2.0, -2.0)
+    rows = [(1, 0, "train" if i < 500 else "val", T0 + timedelta(minutes=15 * i), "ghi", 1, float(y[i]), [float(v) for v in x[i]]) for i in range(600)]
+    df = spark.createDataFrame(rows, "site_id long, fold int, role string, period_end timestamp, target string, horizon int, label double, inputs array<double>")
+    fit = trees.train_trees(df, trees.TreeConfig(rounds=80, patience=10)).collect()[0]
+    assert fit["n_train"] == 500 and fit["n_val"] == 100 and 1 <= fit["best_round"] <= 80
+    assert fit["val_rmse"] < 0.5 * float(np.std(y[500:]))
+    models = spark.createDataFrame([(1, "ghi", 1, fit["model"])], "site_id long, target string, horizon int, model string")
+    scored = trees.score_trees(df.filter("role = 'val'").select("site_id", "period_end", "inputs"), models).orderBy("period_end").collect()
+    direct = trees.predict_model(fit["model"], x[500:])
+    assert np.allclose([r["y_pred"] for r in scored], direct)
+    assert math.isclose(float(np.sqrt(np.mean((direct - y[500:]) ** 2))), fit["val_rmse"], rel_tol=1e-9)
