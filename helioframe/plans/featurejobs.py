@@ -58,9 +58,13 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 def feature_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Columns, rows lost to warm-up and gaps, and rows per split, per prepared site."""
     t = Tables(spark, root)
+    return manifest_rows(t, t.features_split)
+
+
+def manifest_rows(t: Tables, features_split: DataFrame) -> DataFrame:
     ok = t.bounds.filter(F.col("status") == "ok").select("site_id")
     n_in = t.clean.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_input"))
-    per = t.features_split.groupBy("site_id").agg(
+    per = features_split.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in splits.SPLITS],
     )
