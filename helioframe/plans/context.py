@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.config import HORIZONS, FeatureConfig, FoldConfig, MonitorConfig, SplitConfig
+from helioframe.config import HORIZONS, FeatureConfig, FoldConfig, MonitorConfig, SplitConfig, feature_columns
 from helioframe.operators import evaluation, features, monitoring, registry, serving, splits
-from helioframe.session import ship_package
+from helioframe.session import shared_dir, ship_package
 from helioframe.sources.readings import canonical_series
 from helioframe.sources.requests import validate_requests
 from helioframe.sources.tables import read_table
@@ -52,9 +52,18 @@ class Tables:
     def sites(self) -> DataFrame:
         return self.table("sites")
 
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+        Several branches of a job read the clean series and the feature frame;
+        without this each branch would rescan and reshuffle the raw readings.
+        """
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @property
     def clean(self) -> DataFrame:
-        return self._get("clean", lambda: canonical_series(self.readings))
+        return self._get("clean", lambda: self._stage(canonical_series(self.readings)))
 
     @property
     def bounds(self) -> DataFrame:
@@ -62,7 +71,8 @@ class Tables:
 
     @property
     def features(self) -> DataFrame:
-        return self._get("features", lambda: features.feature_table(self.clean, self.sites, self.fcfg))
+        """The 48-column feature table, taken from the staged persistence frame."""
+        return self._get("features", lambda: self.pframe.select("site_id", *feature_columns()))
 
     @property
     def features_split(self) -> DataFrame:
@@ -71,7 +81,7 @@ class Tables:
     @property
     def pframe(self) -> DataFrame:
         """Feature rows with persistence lags, labelled by split where the site's bounds are ok."""
-        return self._get("pframe", lambda: features.persistence_frame(self.clean, self.sites, self.fcfg))
+        return self._get("pframe", lambda: self._stage(features.persistence_frame(self.clean, self.sites, self.fcfg)))
 
     @property
     def pframe_split(self) -> DataFrame:
