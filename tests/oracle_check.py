@@ -31,7 +31,7 @@ def _norm_col(s: pd.Series) -> pd.Series:
 
 
 def _norm_val(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
