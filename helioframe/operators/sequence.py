@@ -1,0 +1,225 @@
+"""Recurrent sequence model per site and fold: one LSTM layer over 24-row
+windows of the 43 scaled inputs, its last hidden state through dropout and
+a linear head to the six scaled labels.
+
+Each ``(site, fold)`` fit runs as one ``applyInPandas`` group.  The group
+receives the fold's positioned feature rows (not the windows, which would
+repeat every row 24 times) and builds the windows locally; its size is
+bounded by the time span of a site's train split.  Training is Adam on the
+mean squared error of standardised labels, in shuffled batches, stopped on
+validation skill against the persistence backtest.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+
+@dataclass(frozen=True)
+class SequenceModelConfig:
+    length: int = 24
+    hidden: int = 64
+    dropout: float = 0.2
+    batch: int = 256
+    rate: float = 1e-3
+    epochs: int = 15
+    patience: int = 3
+    min_delta: float = 1e-6
+    seed: int = 42
+    horizons: tuple[int, ...] = (1, 4)
+    step_seconds: int = 900
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def init_params(n_in: int, hidden: int, n_out: int, rng) -> dict:
+    s = 1.0 / np.sqrt(hidden)
+    return {
+        "W": rng.uniform(-s, s, (n_in, 4 * hidden)), "U": rng.uniform(-s, s, (hidden, 4 * hidden)), "b": np.zeros(4 * hidden),
+        "V": rng.uniform(-s, s, (hidden, n_out)), "c": np.zeros(n_out),
+    }
+
+
+def forward(p: dict, x: np.ndarray, keep=None):
+    """Outputs for windows ``x`` (batch, steps, inputs); with ``keep`` (dropout mask) also the caches for backward."""
+    n, steps, _ = x.shape
+    hd = p["U"].shape[0]
+    h, c = np.zeros((n, hd)), np.zeros((n, hd))
+    caches = []
+    for s in range(steps):
+        z = x[:, s] @ p["W"] + h @ p["U"] + p["b"]
+        i, f, o, g = _sigmoid(z[:, :hd]), _sigmoid(z[:, hd:2 * hd]), _sigmoid(z[:, 2 * hd:3 * hd]), np.tanh(z[:, 3 * hd:])
+        c_new = f * c + i * g
+        h_new = o * np.tanh(c_new)
+        caches.append((x[:, s], h, c, i, f, o, g, c_new))
+        h, c = h_new, c_new
+    last = h * keep if keep is not None else h
+    return last @ p["V"] + p["c"], (caches, last, h)
+
+
+def backward(p: dict, x: np.ndarray, y: np.ndarray, keep: np.ndarray):
+    """Mean squared error and its gradients by backpropagation through time."""
+    out, (caches, last, _) = forward(p, x, keep)
+    n = len(x)
+    d_out = 2.0 * (out - y) / (n * y.shape[1])
+    g = {k: np.zeros_like(v) for k, v in p.items()}
+    g["V"] = last.T @ d_out
+    g["c"] = d_out.sum(0)
+    dh = (d_out @ p["V"].T) * keep
+    dc = np.zeros_like(dh)
+    for xs, h_prev, c_prev, i, f, o, gg, c_new in reversed(caches):
+        tc = np.tanh(c_new)
+        do = dh * tc
+        dc = dc + dh * o * (1 - tc * tc)
+        di, df, dg = dc * gg, dc * c_prev, dc * i
+        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), do * o * (1 - o), dg * (1 - gg * gg)], axis=1)
+        g["W"] += xs.T @ dz
+        g["U"] += h_prev.T @ dz
+        g["b"] += dz.sum(0)
+        dh = dz @ p["U"].T
+        dc = dc * f
+    return float(np.mean((out - y) ** 2)), g
+
+
+class Adam:
+    def __init__(self, params: dict, rate: float):
+        self.rate, self.t = rate, 0
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+
+    def step(self, params: dict, grads: dict) -> None:
+        self.t += 1
+        for k in params:
+            self.m[k] = 0.9 * self.m[k] + 0.1 * grads[k]
+            self.v[k] = 0.999 * self.v[k] + 0.001 * grads[k] ** 2
+            mh, vh = self.m[k] / (1 - 0.9 ** self.t), self.v[k] / (1 - 0.999 ** self.t)
+            params[k] -= self.rate * mh / (np.sqrt(vh) + 1e-8)
+
+
+def windows(times: np.ndarray, xs: np.ndarray, ys: np.ndarray, anchors: np.ndarray, cfg: SequenceModelConfig):
+    """Windows of the ``length`` rows ending at each anchor and the labels at each horizon, where all exist by time."""
+    step = cfg.step_seconds
+    pos_of = {int(t): k for k, t in enumerate(times)}
+    keep, wx, wy = [], [], []
+    for a in anchors:
+        t = int(times[a])
+        idx = [pos_of.get(t - j * step) for j in range(cfg.length - 1, -1, -1)]
+        lab = [pos_of.get(t + h * step) for h in cfg.horizons]
+        if any(v is None for v in idx) or any(v is None for v in lab):
+            continue
+        keep.append(a)
+        wx.append(xs[idx])
+        wy.append(np.array([ys[l, k] for k in range(ys.shape[1]) for l in lab]))
+    if not keep:
+        return np.array(keep, dtype=int), np.zeros((0, cfg.length, xs.shape[1])), np.zeros((0, ys.shape[1] * len(cfg.horizons)))
+    return np.array(keep), np.stack(wx), np.stack(wy)
+
+
+def _scaler(a: np.ndarray):
+    m, s = a.mean(0), a.std(0)
+    return m, np.where(s <= 1e-12, 1.0, s)
+
+
+def fit_group(pdf: pd.DataFrame, cfg: SequenceModelConfig) -> dict:
+    """Train on one site and fold; ``pdf`` holds the fold's rows with ``pos``, ``t`` (epoch seconds), ``inputs``, the targets and the block bounds."""
+    pdf = pdf.sort_values("pos")
+    b = pdf.iloc[0]
+    pos = pdf["pos"].to_numpy()
+    times = pdf["t"].to_numpy()
+    xs = np.stack(pdf["inputs"].to_numpy()).astype("float64")
+    ys = pdf[["ghi", "dni", "dhi"]].to_numpy("float64")
+    tr_rows = (pos >= b["train_start"]) & (pos < b["train_end"])
+    fm, fs = _scaler(xs[tr_rows])
+    tm, ts = _scaler(ys[tr_rows])
+    xz = (xs - fm) / fs
+    ysz = (ys - tm) / ts
+    lo = lambda s: s + cfg.length - 1
+    hi = lambda e: e - max(cfg.horizons)
+    tr_a = np.nonzero((pos >= lo(b["train_start"])) & (pos < hi(b["train_end"])))[0]
+    va_a = np.nonzero((pos >= lo(b["val_start"])) & (pos < hi(b["val_end"])))[0]
+    _, x_tr, y_tr = windows(times, xz, ysz, tr_a, cfg)
+    _, x_va, y_va = windows(times, xz, ys, va_a, cfg)
+    out_mean = np.repeat(tm, len(cfg.horizons))
+    out_std = np.repeat(ts, len(cfg.horizons))
+    base = np.asarray(b["base_rmse"], dtype="float64")
+    rng = np.random.default_rng(cfg.seed + int(b["fold"]))
+    params = init_params(xs.shape[1], cfg.hidden, y_tr.shape[1] if len(y_tr) else 6, rng)
+    result = {"n_train": int(len(x_tr)), "n_val": int(len(x_va)), "best_epoch": None, "n_epochs": 0, "best_skill": None, "losses": [], "skills": [], "model": None}
+    if len(x_tr) == 0 or len(x_va) == 0:
+        return result
+    opt = Adam(params, cfg.rate)
+    best, best_params, since = -np.inf, None, 0
+    for epoch in range(cfg.epochs):
+        order = rng.permutation(len(x_tr))
+        losses = []
+        for s in range(0, len(order), cfg.batch):
+            bi = order[s:s + cfg.batch]
+            keep = (rng.random((len(bi), cfg.hidden)) >= cfg.dropout) / (1 - cfg.dropout)
+            loss, grads = backward(params, x_tr[bi], y_tr[bi], keep)
+            opt.step(params, grads)
+            losses.append(loss)
+        pred = forward(params, x_va)[0] * out_std + out_mean
+        rmse = np.sqrt(np.mean((pred - y_va) ** 2, axis=0))
+        skill = float(np.mean(np.where(base > 0, 1 - rmse / np.where(base > 0, base, 1.0), -np.inf)))
+        result["losses"].append(float(np.mean(losses)))
+        result["skills"].append(skill)
+        result["n_epochs"] = epoch + 1
+        if skill > best + cfg.min_delta or best_params is None:
+            best, since = skill, 0
+            best_params = {k: v.copy() for k, v in params.items()}
+            result["best_epoch"], result["best_skill"] = epoch, skill
+        else:
+            since += 1
+            if since >= cfg.patience:
+                break
+    result["model"] = json.dumps(
+        {
+            "params": {k: v.tolist() for k, v in best_params.items()},
+            "feature_mean": fm.tolist(), "feature_std": fs.tolist(),
+            "target_mean": out_mean.tolist(), "target_std": out_std.tolist(),
+            "length": cfg.length, "horizons": list(cfg.horizons),
+        }
+    )
+    return result
+
+
+FIT_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()), T.StructField("fold", T.IntegerType()), T.StructField("n_train", T.LongType()),
+        T.StructField("n_val", T.LongType()), T.StructField("best_epoch", T.IntegerType()), T.StructField("n_epochs", T.IntegerType()),
+        T.StructField("best_skill", T.DoubleType()), T.StructField("train_loss", T.ArrayType(T.DoubleType())),
+        T.StructField("val_skill", T.ArrayType(T.DoubleType())), T.StructField("model", T.StringType()),
+    ]
+)
+
+
+def train_sequences(rows: DataFrame, cfg: SequenceModelConfig = SequenceModelConfig()) -> DataFrame:
+    """One model per ``(site_id, fold)`` from the fold's positioned rows with block bounds and baseline RMSEs."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        r = fit_group(pdf, cfg)
+        return pd.DataFrame(
+            {
+                "site_id": [int(pdf["site_id"].iloc[0])], "fold": [int(pdf["fold"].iloc[0])], "n_train": [r["n_train"]], "n_val": [r["n_val"]],
+                "best_epoch": [r["best_epoch"]], "n_epochs": [r["n_epochs"]], "best_skill": [r["best_skill"]],
+                "train_loss": [r["losses"]], "val_skill": [r["skills"]], "model": [r["model"]],
+            }
+        )
+
+    return rows.groupBy("site_id", "fold").applyInPandas(run, FIT_SCHEMA)
+
+
+def predict(model_json: str, x: np.ndarray) -> np.ndarray:
+    """Unscaled six outputs for raw input windows ``x`` (batch, length, inputs)."""
+    m = json.loads(model_json)
+    p = {k: np.asarray(v) for k, v in m["params"].items()}
+    xz = (x - np.asarray(m["feature_mean"])) / np.asarray(m["feature_std"])
+    return forward(p, xz)[0] * np.asarray(m["target_std"]) + np.asarray(m["target_mean"])
