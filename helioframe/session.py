@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "helioframe", checkpoint_dir: str | None = None
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "helioframe", checkpoint_dir: str | None = None,
+    driver_memory: str | None = "4g",
 ) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
 
@@ -17,6 +18,9 @@ def build_session(
     output; on a cluster it must be reachable from every executor.
     """
     b = SparkSession.builder
+    if driver_memory and master.startswith("local"):
+        # Local mode runs executors inside the driver JVM; this only applies when the JVM starts here.
+        b = b.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         b = b.config("spark.checkpoint.dir", checkpoint_dir)
     return (
