@@ -184,15 +184,19 @@ def valid_anchors(positions: DataFrame, folds: DataFrame, cfg: SequenceConfig =
 
 
 def scoreable_origins(replay_rows: DataFrame, start=None, end=None, cap: int | None = None, max_h: int = 4) -> DataFrame:
-    """Replay rows minus each site's last ``max_h`` rows, inside inclusive bounds, optionally capped."""
-    p = with_positions(replay_rows.select("site_id", "period_end"), ["site_id"], ["period_end"], utc_date(F.col("period_end")))
-    n = replay_rows.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
-    p = p.join(n, "site_id").filter(F.col("pos") < F.col("_n") - max_h)
+    """Replay rows minus each site's last ``max_h`` rows, inside inclusive bounds, optionally the first ``cap`` per site.
+
+    The replay split spans at most a few months per site, so the per-site
+    windows here run over a bounded number of rows.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("site_id").orderBy("period_end")
+    p = replay_rows.select("site_id", "period_end").withColumn("_later", F.lead("period_end", max_h).over(w)).filter(F.col("_later").isNotNull())
     if start is not None:
         p = p.filter(F.col("period_end") >= F.lit(start).cast("timestamp"))
     if end is not None:
         p = p.filter(F.col("period_end") <= F.lit(end).cast("timestamp"))
     if cap is not None:
-        p = with_positions(p.select("site_id", "period_end"), ["site_id"], ["period_end"], utc_date(F.col("period_end")), "_k")
-        p = p.filter(F.col("_k") < cap)
+        p = p.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= cap)
     return p.select("site_id", "period_end")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helioframe.config import HORIZONS, FeatureConfig, FoldConfig, MonitorConfig, SplitConfig, feature_columns
@@ -123,13 +123,11 @@ class Tables:
         """Feature rows of the replay split that can be scored: each site's last ``max_h`` replay rows are dropped."""
 
         def build():
-            from helioframe.functions.timecols import utc_date
-            from helioframe.operators.windows import with_positions
-
+            # The replay split spans at most a few months per site, so a window per site is bounded.
             replay = self.features_split.filter(F.col("split") == "replay").drop("split")
-            p = with_positions(replay, ["site_id"], ["period_end"], utc_date(F.col("period_end")))
-            n = replay.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
-            return p.join(n, "site_id").filter(F.col("pos") < F.col("_n") - max(HORIZONS)).drop("pos", "_n")
+            w = Window.partitionBy("site_id").orderBy("period_end")
+            later = F.lead("period_end", max(HORIZONS)).over(w)
+            return replay.withColumn("_later", later).filter(F.col("_later").isNotNull()).drop("_later")
 
         return self._get("origin_rows", build)
 
