@@ -288,3 +288,15 @@ def test_sequence_model_learns_a_sine_and_round_trips():
     assert r["best_skill"] > 0
     x = np.stack([np.stack(rows["inputs"].to_numpy()[i - 23:i + 1]) for i in range(950, 960)])
     assert sequence.predict(r["model"], x).shape == (10, 6)
+
+
+def test_alert_notices_per_firing_episode(spark):
+    fired = spark.createDataFrame([(1, t) for t in grid(3)] + [(1, T0 + timedelta(hours=5))], "site_id long, origin timestamp")
+    episodes = monitoring.firing_episodes(fired, "SolarDriftHigh")
+    t0 = T0.replace(tzinfo=None)  # collected timestamps are naive UTC in a UTC session
+    assert sorted((r["starts_at"], r["n_origins"]) for r in episodes.collect()) == [(t0, 3), (t0 + timedelta(hours=5), 1)]
+    notices = monitoring.alert_notifications(episodes).filter(F.col("starts_at") == T0).orderBy("notice_at").collect()
+    # Fires from 00:00 to 00:45 (one step after the last origin at 00:30): first notice after 30 s, repeats every 15 min.
+    assert [(r["notice_at"], r["kind"]) for r in notices] == [
+        (t0 + timedelta(seconds=30), "first"), (t0 + timedelta(minutes=15, seconds=30), "repeat"), (t0 + timedelta(minutes=30, seconds=30), "repeat"),
+    ]
