@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -80,18 +81,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
 
     Jobs that run Python on executors (grouped pandas functions, stateful
-    stream functions) need the package there; it is zipped into the shared
-    folder and added with ``addPyFile``, which works the same in local mode
-    and on a cluster.
+    stream functions) need the package there. It is zipped into a temporary
+    folder of the driver; ``addPyFile`` hands the archive to every executor.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = new_output_dir(spark, "pyfiles")
-    archive = shutil.make_archive(os.path.join(target, "helioframe"), "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
-    sc.addPyFile(archive)
+    target = os.path.realpath(tempfile.mkdtemp(prefix="helioframe-package-"))
+    sc.addPyFile(shutil.make_archive(os.path.join(target, "helioframe"), "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg)))
     _SHIPPED.add(app)
