@@ -51,7 +51,7 @@ class Pieces:
 class Packing:
     """Documents travel in packs of about ``pack_bytes``; a run without a space is cut after ``longest`` bytes."""
 
-    pack_bytes: int = 8 << 20
+    pack_bytes: int = 16 << 20
     longest: int = 400
 
 
@@ -84,19 +84,31 @@ def _units(column: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _packs(cfg: Packing) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each pack: its rows as compressed bytes, and its distinct units."""
+    """Each pack: its distinct units, and its documents as numbers of units, compressed. Frequent units have low numbers."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for b in slices(whole, "text", cfg.pack_bytes):
-                data, start, end, _ = _units(b.column("text"), cfg.longest)
-                _, at = np.unique(hash_spans(data, start, end), return_index=True)
-                raw = data.tobytes()
-                units = [raw[x:y].decode() for x, y in zip(start[at].tolist(), end[at].tolist())]
+            for pack in slices(whole, "text", cfg.pack_bytes):
+                parts = [_units(b.column("text"), cfg.longest) for b in slices(pack, "text")]
+                hashes = [hash_spans(*part[:3]) for part in parts]
+                _, at, number, count = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+                order = np.argsort(-count, kind="stable")
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
+                before = np.cumsum([0, *map(len, hashes)])
+                units = np.empty(len(at), object)
+                for low, high, (data, start, end, _) in zip(before[:-1], before[1:], parts):
+                    mine = np.flatnonzero((at >= low) & (at < high))
+                    raw = data.tobytes()
+                    units[rank[mine]] = [raw[x:y].decode() for x, y in zip(start[at[mine] - low].tolist(), end[at[mine] - low].tolist())]
+                first = np.concatenate([[0], *(part[3][1:] + low for part, low in zip(parts, before))])
+                nulls = np.append(pack.column("text").is_null().to_numpy(zero_copy_only=False), False)
+                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32(), mask=nulls), pa.array(rank[number], pa.int32()))
+                docs = pa.RecordBatch.from_arrays([pack.column("doc_id"), lists], ["doc_id", "units"])
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, b.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(b)
-                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()]), pa.array([units])], ["rows", "units"])
+                with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(docs)
+                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()]), pa.array([units.tolist()], pa.list_(pa.string()))], ["docs", "units"])
 
     return run
 
@@ -124,6 +136,23 @@ def merged(size: int, rank: dict[int, int]) -> list[int]:
     return cuts
 
 
+FOUND = "pack long, at binary, size binary, ids binary"
+
+
+def _by_pack(asked: pa.ListArray, ids: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    """The ids of some units, a row for each pack that asked for any of them."""
+    places = asked.flatten().to_numpy()
+    unit = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
+    order = np.argsort(places, kind="stable")
+    places, ids = places[order], ids.take(pa.array(unit[order]))
+    pack = places >> 25
+    cut = np.concatenate(([0], np.flatnonzero(np.diff(pack)) + 1, [len(pack)])) if len(pack) else np.zeros(1, int)
+    at, size, flat, ends = (places & (2**25 - 1)).astype(np.int32), np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    spans = list(zip(cut[:-1].tolist(), cut[1:].tolist()))
+    columns = [[at[x:y].tobytes() for x, y in spans], [size[x:y].astype(np.int32).tobytes() for x, y in spans], [flat[ends[x] : ends[y]].astype(np.int32).tobytes() for x, y in spans]]
+    yield pa.RecordBatch.from_arrays([pa.array(pack[cut[:-1]]), *(pa.array(c, pa.binary()) for c in columns)], ["pack", "at", "size", "ids"])
+
+
 def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     rank_of = np.unique(-np.array(pieces.score), return_inverse=True)[1]
     single = {p.replace(SPACE, " "): [i] for i, p in enumerate(pieces.text) if pieces.normal[i] and len(p) == 1}
@@ -146,45 +175,49 @@ def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
                     else:
                         out += single.get(unit[start]) or [pieces.byte[c] for c in unit[start].encode()]
                 found.append(out)
-            yield pa.RecordBatch.from_arrays([b.column("unit"), pa.array(found, pa.list_(pa.int32()))], ["unit", "ids"])
+            yield from _by_pack(b.column("asked"), pa.array(found, pa.list_(pa.int32())))
 
     return run
 
 
-def segment(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """``ids`` for each distinct ``unit``: its lattice of pieces, found by an equi-join of its substrings, then merged."""
-    spark = units.sparkSession
+def segment(asked: DataFrame, pieces: Pieces) -> DataFrame:
+    """Segment each distinct unit once; ``asked`` has ``unit`` and ``place``, the pack that asks and its number there.
+
+    The lattice of a unit is the equi-join of its substrings, up to the longest
+    piece, with the piece table. Its edges are grouped by unit and merged.
+    """
+    spark = asked.sparkSession
     table = spark.createDataFrame([(p.replace(SPACE, " "), i) for i, p in enumerate(pieces.text) if pieces.normal[i]], "piece string, id long")
     longest = max(map(len, pieces.text))
-    starts = units.select("unit", F.explode(F.sequence(F.lit(0), F.char_length("unit") - 1)).alias("start"))
-    # From one character up to the longest piece; one alone needs no join, but keeps each word in the table.
-    spans = starts.select("unit", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") - F.col("start")))).alias("n"))
-    parts = spans.filter("n > 1 or start = 0").select("unit", ((F.col("start") * 65537 + F.col("n")).cast("long") * 2**32).alias("place"), F.expr("if(n > 1, substring(unit, start + 1, n), null)").alias("piece"))
+    units = asked.groupBy("unit").agg(F.collect_list("place").alias("asked"))
+    starts = units.select("unit", "asked", F.explode(F.sequence(F.lit(0), F.char_length("unit") - 1)).alias("start"))
+    spans = starts.select("unit", "asked", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") - F.col("start")))).alias("n"))
+    # Single characters need no join; the first of each unit stands for the unit itself.
+    parts = spans.filter("n > 1 or start = 0").select(
+        "unit", F.expr("if(n = 1, asked, null)").alias("asked"), ((F.col("start") * 65537 + F.col("n")).cast("long") * 2**32).alias("place"), F.expr("if(n > 1, substring(unit, start + 1, n), null)").alias("piece")
+    )
     # The piece table has a fixed size, some hundred kilobytes.
     edges = parts.join(F.broadcast(table), "piece", "left").filter("id is not null or piece is null")
-    codes = F.collect_list(F.col("place") + F.col("id"))
-    return edges.groupBy("unit").agg(codes.alias("codes")).mapInArrow(_segmented(pieces), "unit string, ids array<int>")
+    lattice = edges.groupBy("unit").agg(F.collect_list(F.col("place") + F.col("id")).alias("codes"), F.first("asked", ignorenulls=True).alias("asked"))
+    return lattice.mapInArrow(_segmented(pieces), FOUND)
 
 
-def _assembled(cfg: Packing) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ids of each document of a pack, from those of its distinct units."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packs in batches:
-            for k in range(packs.num_rows):
-                b = pa.ipc.open_stream(packs.column("rows")[k].as_py()).read_next_batch()
-                data, start, end, first = _units(b.column("text"), cfg.longest)
-                _, which = np.unique(hash_spans(data, start, end), return_inverse=True)
-                found = packs.column("found")[k].values if len(start) else pa.array([], pa.struct([("at", pa.int32()), ("ids", pa.list_(pa.int32()))]))
-                place = np.empty(len(found), np.int64)
-                place[found.field("at").to_numpy()] = np.arange(len(found))
-                ids = found.field("ids").take(pa.array(place[which]))
-                bounds = ids.offsets.to_numpy()[first]
-                nulls = np.append(b.column("text").is_null().to_numpy(zero_copy_only=False), False)
-                lists = pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32(), mask=nulls), ids.flatten())
-                yield pa.RecordBatch.from_arrays([b.column("doc_id"), lists], ["doc_id", "ids"])
-
-    return run
+    for packs in batches:
+        for docs, found in zip(packs.column("docs"), packs.column("found")):
+            b = pa.ipc.open_stream(docs.as_py()).read_next_batch()
+            at, size, ids = (np.frombuffer(b"".join(found.values.field(k).to_pylist()) if found.is_valid else b"", np.int32) for k in ("at", "size", "ids"))
+            ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+            unit = np.argsort(at)
+            units = b.column("units")
+            asked = unit[units.flatten().to_numpy()]
+            n = size[asked].astype(np.int64)
+            till = np.concatenate(([0], np.cumsum(n)))
+            flat = ids[np.repeat(ends[asked] - till[:-1], n) + np.arange(till[-1])]
+            nulls = np.append(units.is_null().to_numpy(zero_copy_only=False), False)
+            bounds = till[np.concatenate(([0], np.cumsum(units.value_lengths().fill_null(0).to_numpy())))]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32(), mask=nulls), pa.array(flat))], ["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFrame:
@@ -201,12 +234,14 @@ def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFra
     spark = docs.sparkSession
     ship_package(spark)
     stage = Stage(spark, "pieces")
-    packs = stage.write(docs.select("doc_id", "text").mapInArrow(_packs(cfg), "rows binary, units array<string>").withColumn("pack", F.monotonically_increasing_id()))
-    known = stage.write(segment(packs.select(F.explode("units").alias("unit")).distinct(), pieces))
-    asked = packs.select("pack", F.posexplode("units").alias("at", "unit"))
-    found = asked.join(known, "unit").groupBy("pack").agg(F.collect_list(F.struct("at", "ids")).alias("found"))
-    whole = packs.select("pack", "rows").join(found, "pack", "left").select("rows", "found")
-    return whole.mapInArrow(_assembled(cfg), "doc_id long, ids array<int>").withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("long"))
+    packed = docs.select("doc_id", "text").mapInArrow(_packs(cfg), "docs binary, units array<string>")
+    packs = stage.write(packed.withColumn("pack", F.monotonically_increasing_id()))
+    # Room for 4 million writing tasks of 65,536 packs with 33 million units each.
+    pack = (F.shiftright("pack", 33) * 2**16 + F.col("pack").bitwiseAND(F.lit(2**16 - 1))).alias("pack")
+    asked = packs.select(pack, F.posexplode("units").alias("at", "unit")).select("unit", (F.col("pack") * 2**25 + F.col("at")).alias("place"))
+    found = segment(asked, pieces).groupBy("pack").agg(F.collect_list(F.struct("at", "size", "ids")).alias("found"))
+    whole = packs.select(pack, "docs").join(found, "pack", "left").select("docs", "found")
+    return whole.mapInArrow(_assembled, "doc_id long, ids array<int>").withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("long"))
 
 
 def _decoded(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
