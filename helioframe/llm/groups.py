@@ -14,18 +14,19 @@ def in_tiles(df: DataFrame, group: str, size: str, member: Column, block_rows: i
     """Give each row a ``tile``, such that any two rows of a group share at least one.
 
     A group of up to two blocks is one tile. A larger one is dealt into blocks
-    by the hash of ``member``, and each pair of blocks is a tile: no task gets
-    more than two blocks, and a row is copied once for each block of its group.
+    by the hash of ``member``, and each pair of blocks is a tile, a block with
+    itself too: no tile has more than two blocks, and a row is copied once for
+    each block of its group. ``block`` tells which one is its own.
     """
     blocks = F.when(F.col(size) <= 2 * block_rows, F.lit(1)).otherwise(F.ceil(F.col(size) / block_rows)).cast("int")
     mine = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     return (
         df.withColumn("_blocks", blocks)
-        .withColumn("_mine", mine)
+        .withColumn("block", mine)
         .withColumn("_other", other)
-        .withColumn("tile", F.xxhash64(F.col(group), F.least("_mine", "_other"), F.greatest("_mine", "_other")))
-        .drop("_blocks", "_mine", "_other")
+        .withColumn("tile", F.xxhash64(F.col(group), F.least("block", "_other"), F.greatest("block", "_other")))
+        .drop("_blocks", "_other")
     )
 
 
