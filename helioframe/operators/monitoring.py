@@ -134,17 +134,16 @@ def feature_values(rows: DataFrame, features: tuple[str, ...], time_col: str = "
     return rows.select("site_id", time_col, F.inline(items))
 
 
-def psi_reference(train_rows: DataFrame, sites_ok: DataFrame, cfg: MonitorConfig = DEFAULT, approx: bool = False) -> DataFrame:
+def psi_reference(train_rows: DataFrame, sites_ok: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Reference bin edges and shares per site and drift feature, from finite train values.
 
-    Edges are the ``psi_bins + 1`` quantiles (exact ``percentile`` by default,
-    ``percentile_approx`` with ``approx``), repeats removed, outer edges opened
+    Edges are the ``psi_bins + 1`` exact quantiles, repeats removed, outer edges opened
     to infinity.  Fewer than three distinct edges give two bins split at the
     minimum; no finite value gives edges -1, 0, 1 with equal shares.
     """
     qs = [i / cfg.psi_bins for i in range(cfg.psi_bins + 1)]
     v = feature_values(train_rows, cfg.features).filter(_finite(F.col("value")))
-    quant = F.percentile_approx("value", qs, 100000) if approx else F.percentile(F.col("value"), F.array(*[F.lit(q) for q in qs]))
+    quant = F.percentile(F.col("value"), F.array(*[F.lit(q) for q in qs]))
     stats = v.groupBy("site_id", "feature").agg(quant.alias("_q"), F.min("value").alias("_min"))
     grid = sites_ok.select("site_id", F.explode(F.array(*[F.lit(f) for f in cfg.features])).alias("feature"))
     s = grid.join(stats, ["site_id", "feature"], "left")

@@ -182,12 +182,17 @@ class EmptySplitError(ValueError):
     """Raised when a split has no rows; nothing is written."""
 
 
-def write_split_tables(features_split: DataFrame, out: str) -> None:
-    """One Parquet table per split, rows sorted by site and time, columns in table order."""
-    counts = {r["split"]: r["count"] for r in features_split.groupBy("split").count().collect()}
+def has_split_rows(features_split: DataFrame) -> bool:
+    """False if no site is prepared; raises ``EmptySplitError`` if some are but a split has no rows."""
+    counts = {r["split"]: r["count"] for r in features_split.filter("split is not null").groupBy("split").count().collect()}
     empty = [s for s in splits.SPLITS if counts.get(s, 0) == 0]
-    if empty:
+    if counts and empty:
         raise EmptySplitError(f"empty split(s): {', '.join(empty)}")
+    return bool(counts)
+
+
+def write_split_tables(features_split: DataFrame, out: str) -> None:
+    """One Parquet table per split, rows sorted by site and time, columns in table order."""
     cols = ["site_id", *feature_columns()]
     for s in splits.SPLITS:
         part = features_split.filter(F.col("split") == s).select(*cols)
@@ -195,15 +200,17 @@ def write_split_tables(features_split: DataFrame, out: str) -> None:
 
 
 def write_feature_splits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the feature table as one table per split and return the rows written."""
+    """Write the feature table as one table per split and return the rows written.
+
+    Without any prepared site nothing is written and no rows return. A split
+    that is empty although sites are prepared raises before anything is written.
+    """
     t = Tables(spark, root)
     out = out or new_output_dir(spark, "feature-splits")
     fs = t.features_split
-    try:
-        write_split_tables(fs, out)
-    except EmptySplitError:
-        # Refused: nothing is written, so no rows were written.
+    if not has_split_rows(fs):
         return fs.limit(0).select("site_id", "split", *feature_columns())
+    write_split_tables(fs, out)
     parts = [spark.read.parquet(os.path.join(out, s)).withColumn("split", F.lit(s)) for s in splits.SPLITS]
     u = parts[0]
     for p in parts[1:]:

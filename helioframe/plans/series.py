@@ -39,7 +39,7 @@ def write_monthly(clean: DataFrame, out: str) -> DataFrame:
     if rows.isEmpty():
         raise EmptyInputError("no clean rows to write")
     (
-        rows.repartition("year", "month")
+        rows.repartitionByRange("year", "month", "site_id", "period_end")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")

@@ -28,7 +28,7 @@ def split_manifest(spark: SparkSession, root: str, out: str | None = None) -> Da
     t = Tables(spark, root)
     m = splits.split_manifest(t.clean, t.scfg)
     out = out or new_output_dir(spark, "split-manifest")
-    m.coalesce(1).write.mode("overwrite").json(os.path.join(out, "splits.json"))
+    m.write.mode("overwrite").json(os.path.join(out, "splits.json"))
     return spark.read.schema(m.schema).json(os.path.join(out, "splits.json"))
 
 
