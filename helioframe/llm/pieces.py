@@ -51,7 +51,7 @@ class Pieces:
 class Packing:
     """Documents travel in packs of about ``pack_bytes``; a run without a space is cut after ``longest`` bytes."""
 
-    pack_bytes: int = 16 << 20
+    pack_bytes: int = 8 << 20
     longest: int = 400
 
 
@@ -210,14 +210,20 @@ def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, size, ids = (np.frombuffer(b"".join(found.values.field(k).to_pylist()) if found.is_valid else b"", np.int32) for k in ("at", "size", "ids"))
             ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
             unit = np.argsort(at)
-            units = b.column("units")
-            asked = unit[units.flatten().to_numpy()]
-            n = size[asked].astype(np.int64)
-            till = np.concatenate(([0], np.cumsum(n)))
-            flat = ids[np.repeat(ends[asked] - till[:-1], n) + np.arange(till[-1])]
-            nulls = np.append(units.is_null().to_numpy(zero_copy_only=False), False)
-            bounds = till[np.concatenate(([0], np.cumsum(units.value_lengths().fill_null(0).to_numpy())))]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32(), mask=nulls), pa.array(flat))], ["doc_id", "ids"])
+            # Some documents at a time, so that work arrays stay small.
+            row = np.concatenate(([0], np.cumsum(b.column("units").value_lengths().fill_null(0).to_numpy())))
+            low = 0
+            while low < b.num_rows:
+                high = max(low + 1, int(np.searchsorted(row, row[low] + 200_000, "right")) - 1)
+                units = b.column("units").slice(low, high - low)
+                asked = unit[units.flatten().to_numpy()]
+                n = size[asked].astype(np.int64)
+                till = np.concatenate(([0], np.cumsum(n)))
+                flat = ids[np.repeat(ends[asked] - till[:-1], n) + np.arange(till[-1])]
+                nulls = np.append(units.is_null().to_numpy(zero_copy_only=False), False)
+                bounds = pa.array(till[row[low : high + 1] - row[low]], pa.int32(), mask=nulls)
+                yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(low, high - low), pa.ListArray.from_arrays(bounds, pa.array(flat))], ["doc_id", "ids"])
+                low = high
 
 
 def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFrame:
