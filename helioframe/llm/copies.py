@@ -136,9 +136,10 @@ def exact_copies(docs: DataFrame, cfg: HashIndex = HashIndex()) -> DataFrame:
     partly = stage.write(partly.withColumn("joint", F.coalesce("joint", "chain")))
     groups = partly.groupBy("key", "joint").agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
     ends = partly.select("key", "part", "chain", "joint").join(groups, ["key", "joint"]).select("key", "part", "chain", "best", "group_size")
-    return entries.join(ends, ["key", "part", "chain"]).select(
+    result = entries.join(ends, ["key", "part", "chain"]).select(
         "doc_id", (-F.col("best.low")).alias("keep_id"), "group_size", (F.col("row") == -F.col("best.row")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256")
     )
+    return stage.finish(result)
 
 
 def copied_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,7 +118,7 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
         .select("doc_id", "print", "later_lines", "earlier_lines")
     )
     aligned = sides.mapInArrow(_shared_positions, "doc_id long, print long, cut array<int>")
-    cuts = common.union(aligned).groupBy("doc_id", "print").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("_cut"))
+    cuts = stage.finish(common.union(aligned).groupBy("doc_id", "print").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("_cut")))
 
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_cut", i))
     gone = F.coalesce(F.size("_cut"), F.lit(0))

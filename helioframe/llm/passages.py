@@ -179,7 +179,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     wanted = stage.write(each.join(shared, "seed").groupBy(*row).agg(F.collect_set("seed").alias("seeds")))
     places = texts.join(wanted, row).select(*row, "text", "seeds").mapInArrow(_windows(window), PLACES)
     found = places.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated, "doc_id long, print int, start int, till int")
-    cuts = stage.write(found.groupBy(*row).agg(F.collect_list(F.struct("start", "till")).alias("cuts")))
+    cuts = stage.finish(found.groupBy(*row).agg(F.collect_list(F.struct("start", "till")).alias("cuts")))
     kept = texts.join(cuts, row, "left").select("doc_id", "text", "cuts").mapInArrow(_kept(window), "doc_id long, n_words long, n_removed long, kept_sha256 string, text string")
     return kept.withColumn("doc_id", F.when(F.col("doc_id") != -(2**63), F.col("doc_id")))
 
