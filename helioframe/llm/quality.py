@@ -192,13 +192,10 @@ def with_score(docs: DataFrame, forest: Forest, name: str = "score") -> DataFram
     """``docs`` with the probability, from 0 to 1, that a document is good. The score depends on the text alone."""
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("double")
-    def score(text):
-        column = pa.array(text, pa.string(), from_pandas=True)
-        parts = [statistics(b.column("text")) for b in slices(pa.RecordBatch.from_arrays([column], ["text"]), "text")]
-        import pandas as pd
-
-        return pd.Series(forest.score(np.concatenate(parts)) if parts else np.zeros(0))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = [forest.score(statistics(b.column("text"))) for b in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text")]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return docs.withColumn(name, score("text"))
 
