@@ -21,6 +21,8 @@ from helioframe.llm.staging import Stage
 from helioframe.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
+#: Up to so many ids, 16 bytes each, go to all tasks, and the texts stay where they are.
+BROADCAST_IDS = 1_000_000
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,6 +40,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
     gone = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    if gone.count() <= BROADCAST_IDS:
+        gone = F.broadcast(gone)
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -27,7 +27,9 @@ class NearDedup:
     pair at a similarity of 0.75 shares no band with a chance of 5 in a million,
     more similar pairs with less. ``slack`` is how far the estimate from the
     signatures may fall below the threshold before a pair is given up: four
-    standard errors.
+    standard errors. Ids of documents with likely partners are broadcast up to
+    ``broadcast_rows`` of them, 24 bytes each, so that other texts stay where
+    they are; beyond that the texts are shuffled.
     """
 
     shingle_words: int = 5
@@ -36,6 +38,7 @@ class NearDedup:
     rows: int = 4
     slack: float = 0.16
     block_rows: int = 256
+    broadcast_rows: int = 1_000_000
 
     @property
     def minima(self) -> int:
@@ -229,20 +232,24 @@ def near_duplicates(docs: DataFrame, cfg: NearDedup = NearDedup()) -> DataFrame:
     found = connected_components(likely, stage)
 
     roots = found.select(F.col("component").alias("node"), "component").distinct()
-    cluster = stage.write(found.union(roots).withColumnsRenamed({"node": "doc_id", "component": "cluster"}))
+    cluster = found.union(roots).withColumnsRenamed({"node": "doc_id", "component": "cluster"})
     sizes = cluster.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    sets = texts.join(cluster.join(sizes, "cluster"), "doc_id").mapInArrow(_with_sets(cfg), "doc_id long, cluster long, n long, shingles binary")
+    cluster = stage.write(cluster.join(sizes, "cluster"))
+    if cluster.count() <= cfg.broadcast_rows:
+        cluster = F.broadcast(cluster)
+    sets = texts.join(cluster, "doc_id").mapInArrow(_with_sets(cfg), "doc_id long, cluster long, n long, shingles binary")
     tiles = in_tiles(sets, "cluster", "n", F.col("doc_id"), cfg.block_rows).select("tile", "doc_id", "shingles")
     sure = _in_tile_order(tiles).mapInArrow(_links(cfg, alike_sets(cfg)), "a long, b long")
     joined = connected_components(sure, stage).withColumnRenamed("node", "first_id")
 
     ends = classes.join(joined, "first_id", "left").select("print_a", "print_b", F.coalesce("component", "first_id").alias("component_id"))
-    return (
+    result = (
         sketch.select("doc_id", "n_shingles", "print_a", "print_b")
         .join(ends, ["print_a", "print_b"], "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+    return stage.finish(result)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
