@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.llm.memory import give_back
 from helioframe.llm.staging import Stage
 from helioframe.llm.wordhash import hash_spans, slices, text_bytes
 from helioframe.session import ship_package
@@ -109,6 +110,8 @@ def _packs(cfg: Packing) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
                 with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(docs)
                 yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()]), pa.array([units.tolist()], pa.list_(pa.string()))], ["docs", "units"])
+                del parts, hashes, at, number, count, order, rank, units, lists, docs, sink
+                give_back()
 
     return run
 
@@ -176,6 +179,7 @@ def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
                         out += single.get(unit[start]) or [pieces.byte[c] for c in unit[start].encode()]
                 found.append(out)
             yield from _by_pack(b.column("asked"), pa.array(found, pa.list_(pa.int32())))
+        give_back()
 
     return run
 
@@ -224,6 +228,7 @@ def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bounds = pa.array(till[row[low : high + 1] - row[low]], pa.int32(), mask=nulls)
                 yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(low, high - low), pa.ListArray.from_arrays(bounds, pa.array(flat))], ["doc_id", "ids"])
                 low = high
+        give_back()
 
 
 def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFrame:

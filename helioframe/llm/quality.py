@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.llm.memory import give_back
 from helioframe.llm.wordhash import IS_SPACE, ngrams, slices, words_of
 from helioframe.session import ship_package
 from helioframe.sources.tables import read_table
@@ -195,6 +196,7 @@ def with_score(docs: DataFrame, forest: Forest, name: str = "score") -> DataFram
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
         parts = [forest.score(statistics(b.column("text"))) for b in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text")]
+        give_back()
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return docs.withColumn(name, score("text"))
