@@ -142,7 +142,12 @@ def merged(size: int, rank: dict[int, int]) -> list[int]:
 FOUND = "pack long, at binary, size binary, ids binary"
 
 
-def _by_pack(asked: pa.ListArray, ids: pa.ListArray) -> Iterator[pa.RecordBatch]:
+def _width(vocabulary: int) -> type:
+    """The narrowest type for ids of a vocabulary; a unit has fewer ids than ``2**16`` at any rate."""
+    return np.uint16 if vocabulary <= 2**16 else np.int32
+
+
+def _by_pack(asked: pa.ListArray, ids: pa.ListArray, width: type) -> Iterator[pa.RecordBatch]:
     """The ids of some units, a row for each pack that asked for any of them."""
     places = asked.flatten().to_numpy()
     unit = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
@@ -152,12 +157,13 @@ def _by_pack(asked: pa.ListArray, ids: pa.ListArray) -> Iterator[pa.RecordBatch]
     cut = np.concatenate(([0], np.flatnonzero(np.diff(pack)) + 1, [len(pack)])) if len(pack) else np.zeros(1, int)
     at, size, flat, ends = (places & (2**25 - 1)).astype(np.int32), np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
     spans = list(zip(cut[:-1].tolist(), cut[1:].tolist()))
-    columns = [[at[x:y].tobytes() for x, y in spans], [size[x:y].astype(np.int32).tobytes() for x, y in spans], [flat[ends[x] : ends[y]].astype(np.int32).tobytes() for x, y in spans]]
+    columns = [[at[x:y].tobytes() for x, y in spans], [size[x:y].astype(np.uint16).tobytes() for x, y in spans], [flat[ends[x] : ends[y]].astype(width).tobytes() for x, y in spans]]
     yield pa.RecordBatch.from_arrays([pa.array(pack[cut[:-1]]), *(pa.array(c, pa.binary()) for c in columns)], ["pack", "at", "size", "ids"])
 
 
 def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     rank_of = np.unique(-np.array(pieces.score), return_inverse=True)[1]
+    width = _width(len(pieces.text))
     single = {p.replace(SPACE, " "): [i] for i, p in enumerate(pieces.text) if pieces.normal[i] and len(p) == 1}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,14 +184,17 @@ def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
                     else:
                         out += single.get(unit[start]) or [pieces.byte[c] for c in unit[start].encode()]
                 found.append(out)
-            yield from _by_pack(b.column("asked"), pa.array(found, pa.list_(pa.int32())))
+            yield from _by_pack(b.column("asked"), pa.array(found, pa.list_(pa.int32())), width)
         give_back()
 
     return run
 
 
 def segment(asked: DataFrame, pieces: Pieces) -> DataFrame:
-    """Segment each distinct unit once; ``asked`` has ``unit`` and ``place``, the pack that asks and its number there.
+    """Segment each distinct unit; ``asked`` has ``unit`` and ``place``, the pack that asks and its number there.
+
+    The packs of 256 neighbouring tasks share the work on a unit, so a frequent
+    unit has a bounded list of places however large the corpus is.
 
     The lattice of a unit is the equi-join of its substrings, up to the longest
     piece, with the piece table. Its edges are grouped by unit and merged.
@@ -193,42 +202,50 @@ def segment(asked: DataFrame, pieces: Pieces) -> DataFrame:
     spark = asked.sparkSession
     table = spark.createDataFrame([(p.replace(SPACE, " "), i) for i, p in enumerate(pieces.text) if pieces.normal[i]], "piece string, id long")
     longest = max(map(len, pieces.text))
-    units = asked.groupBy("unit").agg(F.collect_list("place").alias("asked"))
-    starts = units.select("unit", "asked", F.explode(F.sequence(F.lit(0), F.char_length("unit") - 1)).alias("start"))
-    spans = starts.select("unit", "asked", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") - F.col("start")))).alias("n"))
+    # Units hardly repeat within a task: plain rows shuffle smaller than partial lists.
+    spread = asked.withColumn("block", F.shiftright("place", 49)).repartition("unit", "block")
+    units = spread.groupBy("unit", "block").agg(F.collect_list("place").alias("asked"))
+    starts = units.select("unit", "block", "asked", F.explode(F.sequence(F.lit(0), F.char_length("unit") - 1)).alias("start"))
+    spans = starts.select("unit", "block", "asked", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") - F.col("start")))).alias("n"))
     # Single characters need no join; the first of each unit stands for the unit itself.
     parts = spans.filter("n > 1 or start = 0").select(
-        "unit", F.expr("if(n = 1, asked, null)").alias("asked"), ((F.col("start") * 65537 + F.col("n")).cast("long") * 2**32).alias("place"), F.expr("if(n > 1, substring(unit, start + 1, n), null)").alias("piece")
+        "unit", "block", F.expr("if(n = 1, asked, null)").alias("asked"), ((F.col("start") * 65537 + F.col("n")).cast("long") * 2**32).alias("place"), F.expr("if(n > 1, substring(unit, start + 1, n), null)").alias("piece")
     )
     # The piece table has a fixed size, some hundred kilobytes.
     edges = parts.join(F.broadcast(table), "piece", "left").filter("id is not null or piece is null")
-    lattice = edges.groupBy("unit").agg(F.collect_list(F.col("place") + F.col("id")).alias("codes"), F.first("asked", ignorenulls=True).alias("asked"))
+    lattice = edges.groupBy("unit", "block").agg(F.collect_list(F.col("place") + F.col("id")).alias("codes"), F.first("asked", ignorenulls=True).alias("asked"))
     return lattice.mapInArrow(_segmented(pieces), FOUND)
 
 
-def _assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assembled(width: type) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Ids of each document of a pack, from those of its distinct units."""
-    for packs in batches:
-        for docs, found in zip(packs.column("docs"), packs.column("found")):
-            b = pa.ipc.open_stream(docs.as_py()).read_next_batch()
-            at, size, ids = (np.frombuffer(b"".join(found.values.field(k).to_pylist()) if found.is_valid else b"", np.int32) for k in ("at", "size", "ids"))
-            ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
-            unit = np.argsort(at)
-            # Some documents at a time, so that work arrays stay small.
-            row = np.concatenate(([0], np.cumsum(b.column("units").value_lengths().fill_null(0).to_numpy())))
-            low = 0
-            while low < b.num_rows:
-                high = max(low + 1, int(np.searchsorted(row, row[low] + 200_000, "right")) - 1)
-                units = b.column("units").slice(low, high - low)
-                asked = unit[units.flatten().to_numpy()]
-                n = size[asked].astype(np.int64)
-                till = np.concatenate(([0], np.cumsum(n)))
-                flat = ids[np.repeat(ends[asked] - till[:-1], n) + np.arange(till[-1])]
-                nulls = np.append(units.is_null().to_numpy(zero_copy_only=False), False)
-                bounds = pa.array(till[row[low : high + 1] - row[low]], pa.int32(), mask=nulls)
-                yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(low, high - low), pa.ListArray.from_arrays(bounds, pa.array(flat))], ["doc_id", "ids"])
-                low = high
-        give_back()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packs in batches:
+            for docs, found in zip(packs.column("docs"), packs.column("found")):
+                b = pa.ipc.open_stream(docs.as_py()).read_next_batch()
+                at, size, ids = (
+                    np.frombuffer(b"".join(found.values.field(k).to_pylist()) if found.is_valid else b"", kind) for k, kind in (("at", np.int32), ("size", np.uint16), ("ids", width))
+                )
+                ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+                unit = np.argsort(at)
+                # Some documents at a time, so that work arrays stay small.
+                row = np.concatenate(([0], np.cumsum(b.column("units").value_lengths().fill_null(0).to_numpy())))
+                low = 0
+                while low < b.num_rows:
+                    high = max(low + 1, int(np.searchsorted(row, row[low] + 200_000, "right")) - 1)
+                    units = b.column("units").slice(low, high - low)
+                    asked = unit[units.flatten().to_numpy()]
+                    n = size[asked].astype(np.int64)
+                    till = np.concatenate(([0], np.cumsum(n)))
+                    flat = ids[np.repeat(ends[asked] - till[:-1], n) + np.arange(till[-1])]
+                    nulls = np.append(units.is_null().to_numpy(zero_copy_only=False), False)
+                    bounds = pa.array(till[row[low : high + 1] - row[low]], pa.int32(), mask=nulls)
+                    yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(low, high - low), pa.ListArray.from_arrays(bounds, pa.array(flat.astype(np.int32)))], ["doc_id", "ids"])
+                    low = high
+            give_back()
+
+    return run
 
 
 def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFrame:
@@ -252,7 +269,7 @@ def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFra
     asked = packs.select(pack, F.posexplode("units").alias("at", "unit")).select("unit", (F.col("pack") * 2**25 + F.col("at")).alias("place"))
     found = segment(asked, pieces).groupBy("pack").agg(F.collect_list(F.struct("at", "size", "ids")).alias("found"))
     whole = packs.select(pack, "docs").join(found, "pack", "left").select("docs", "found")
-    return whole.mapInArrow(_assembled, "doc_id long, ids array<int>").withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("long"))
+    return whole.mapInArrow(_assembled(_width(len(pieces.text))), "doc_id long, ids array<int>").withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("long"))
 
 
 def _decoded(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
