@@ -12,6 +12,7 @@ from helioframe.functions.timecols import utc_month, utc_year
 from helioframe.operators import quality
 from helioframe.plans.context import Tables
 from helioframe.session import new_output_dir
+from helioframe.sources import csv_exports
 from helioframe.sources.readings import quarantine
 
 
@@ -20,10 +21,10 @@ def canonical_series(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).clean
 
 
-def monthly_rows(clean: DataFrame) -> DataFrame:
-    """Clean rows without ``period``, with UTC ``year`` and ``month`` partition columns."""
+def monthly_rows(clean: DataFrame, *more: str) -> DataFrame:
+    """Measures of clean rows, and ``more`` of their columns, with UTC ``year`` and ``month`` partition columns."""
     return clean.select(
-        "site_id", "period_end", *MEASURES,
+        "site_id", "period_end", *MEASURES, *more,
         utc_year(F.col("period_end")).cast("int").alias("year"),
         utc_month(F.col("period_end")).cast("int").alias("month"),
     )
@@ -33,9 +34,9 @@ class EmptyInputError(ValueError):
     """Raised instead of writing an empty table."""
 
 
-def write_monthly(clean: DataFrame, out: str) -> DataFrame:
+def write_monthly(clean: DataFrame, out: str, *more: str) -> DataFrame:
     """Write ``year=/month=`` Parquet, replacing the whole tree; refuse an empty result."""
-    rows = monthly_rows(clean)
+    rows = monthly_rows(clean, *more)
     if rows.isEmpty():
         raise EmptyInputError("no clean rows to write")
     (
@@ -94,3 +95,27 @@ def check_gaps(spark: SparkSession, root: str) -> DataFrame:
 def validate_series(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     t = Tables(spark, root)
     return quality.validation_report(t.readings, t.clean, strict=strict)
+
+
+def check_csv_schema(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Missing columns and values of a wrong type in each CSV export of older history."""
+    t = Tables(spark, root)
+    return csv_exports.check_csv_schema(t.table("csv_files"), t.table("csv_lines"), strict)
+
+
+def backfill_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Extend the clean series with CSV exports of older history.
+
+    Writes the extended series by month under ``clean``, files that lack a
+    column under ``refused`` and unusable lines with their reason under
+    ``quarantine``. Returns the extended series.
+    """
+    t = Tables(spark, root)
+    files, lines = t.table("csv_files"), t.table("csv_lines")
+    out = out or new_output_dir(spark, "backfill")
+    parsed = csv_exports.parsed_lines(files, lines)
+    csv_exports.refused_files(files, lines).write.mode("overwrite").parquet(os.path.join(out, "refused"))
+    parsed.filter("reason is not null").select("file_id", "line_id", "line", "reason").write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    extended = csv_exports.extended_series(t.clean, parsed)
+    write_monthly(extended, os.path.join(out, "clean"), "period", "from_csv")
+    return spark.read.parquet(os.path.join(out, "clean")).select(*extended.columns)
