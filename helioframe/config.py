@@ -105,3 +105,5 @@ class RetrainConfig:
 class PromotionConfig:
     margin: float = 0.02
     newest_runs: int = 50
+    # A commit is a candidate once it has a finished run of each of these.
+    model_types: tuple[str, ...] = ("persistence", "xgboost", "lstm")

@@ -32,12 +32,11 @@ def _cells() -> Column:
     return F.array(*[F.struct(F.lit(y).alias("target"), F.lit(h).alias("horizon")) for y in TARGETS for h in HORIZONS])
 
 
-def truth_frame(origin_rows: DataFrame, clean_replay: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per origin and horizon: the origin's own values and clear sky, the truth row at ``origin + h`` and its clear sky.
+def forecast_frame(origin_rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per origin and horizon: the origin's own values and clear sky, and the clear sky at ``valid_ts = origin + h``.
 
     ``origin_rows`` holds feature rows ``(site_id, period_end, ghi, dni, dhi,
-    cs_ghi, cs_dni, cs_dhi)`` at the origins.  Horizons without a clean row at
-    the valid time are left out.
+    cs_ghi, cs_dni, cs_dhi)`` at the origins.
     """
     o = origin_rows.select(
         "site_id", F.col("period_end").alias("origin"),
@@ -45,12 +44,22 @@ def truth_frame(origin_rows: DataFrame, clean_replay: DataFrame, sites: DataFram
     )
     o = o.select("*", F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("horizon"))
     o = o.withColumn("valid_ts", add_seconds(F.col("origin"), F.col("horizon") * STEP_SECONDS))
-    truth = clean_replay.select("site_id", F.col("period_end").alias("valid_ts"), *[F.col(y).alias(f"_t_{y}") for y in TARGETS])
-    j = o.join(truth, ["site_id", "valid_ts"])
-    j = j.join(site_params(sites, FEATURES), "site_id")
+    j = o.join(site_params(sites, FEATURES), "site_id")
     cs = clear_sky(F.col("valid_ts"), F.col("latitude"), F.col("longitude"), F.col("altitude_m"), F.col("_tl"))
-    keep = [c for c in j.columns if c not in ("latitude", "longitude", "altitude_m", "_tl")]
-    return j.select(*keep, *[cs[CLEAR_SKY[y]].alias(f"_csh_{y}") for y in TARGETS])
+    return j.select(*o.columns, *[cs[CLEAR_SKY[y]].alias(f"_csh_{y}") for y in TARGETS])
+
+
+def truth_frame(origin_rows: DataFrame, clean_replay: DataFrame, sites: DataFrame) -> DataFrame:
+    """The forecast frame with the truth row at each valid time; horizons without a clean row there are left out."""
+    truth = clean_replay.select("site_id", F.col("period_end").alias("valid_ts"), *[F.col(y).alias(f"_t_{y}") for y in TARGETS])
+    return forecast_frame(origin_rows, sites).join(truth, ["site_id", "valid_ts"])
+
+
+def forecasts(frame: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Production-style and baseline forecasts ``pred`` and ``base`` per target, known at the origin whatever follows."""
+    t = _by_target(frame.select("*", *[F.lit(None).cast("double").alias(f"_t_{y}") for y in TARGETS]))
+    pred, base = _scores(cfg)
+    return t.select("site_id", "origin", "target", "horizon", "valid_ts", pred.alias("pred"), base.alias("base"))
 
 
 def _by_target(frame: DataFrame) -> DataFrame:
@@ -75,6 +84,14 @@ def truth_join(frame: DataFrame) -> DataFrame:
     return t.select("site_id", "origin", "target", "horizon", "valid_ts", "truth", F.col("cs_h").alias("cs_truth"))
 
 
+def _scores(cfg: MonitorConfig) -> tuple[Column, Column]:
+    y, cs, cs_h = F.col("y"), F.col("cs"), F.col("cs_h")
+    pred = F.when(y.isNull(), F.lit(None).cast("double")).when(
+        cs > cfg.scoring_cs_threshold, clip(y / cs, FEATURES.clip_min, FEATURES.clip_max) * cs_h
+    ).otherwise(F.lit(0.0))
+    return pred, F.when(y.isNull(), F.lit(None).cast("double")).when(cs > FEATURES.cs_threshold, y / cs * cs_h).otherwise(F.lit(0.0))
+
+
 def replay_residuals(frame: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Residuals of the production persistence score and of the unclipped baseline.
 
@@ -82,11 +99,8 @@ def replay_residuals(frame: DataFrame, cfg: MonitorConfig = DEFAULT) -> DataFram
     threshold; the baseline does not clip and uses 1e-3.
     """
     t = _by_target(frame)
-    y, cs, cs_h, truth = F.col("y"), F.col("cs"), F.col("cs_h"), F.col("truth")
-    pred = F.when(y.isNull(), F.lit(None).cast("double")).when(
-        cs > cfg.scoring_cs_threshold, clip(y / cs, FEATURES.clip_min, FEATURES.clip_max) * cs_h
-    ).otherwise(F.lit(0.0))
-    base = F.when(y.isNull(), F.lit(None).cast("double")).when(cs > FEATURES.cs_threshold, y / cs * cs_h).otherwise(F.lit(0.0))
+    truth = F.col("truth")
+    pred, base = _scores(cfg)
     res = pred - truth
     return t.select(
         "site_id", "origin", "target", "horizon",

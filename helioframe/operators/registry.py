@@ -179,7 +179,7 @@ def select_candidate(runs: DataFrame, mk: DataFrame, cfg: PromotionConfig = Prom
     r = runs.filter((F.col("status") == "FINISHED") & F.col("git_commit").isNotNull())
     w = Window.partitionBy("site_id", "git_commit").orderBy(F.col("start_time").desc(), F.col("run_id").desc())
     r = r.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cfg.newest_runs)
-    per_type = _newest(r.filter(F.col("model_type").isin(*MODEL_TYPES)), ["site_id", "git_commit", "model_type"])
+    per_type = _newest(r.filter(F.col("model_type").isin(*cfg.model_types)), ["site_id", "git_commit", "model_type"])
     per_type = per_type.join(_promo_skill(mk), "run_id", "left")
     keys = r.select("site_id", "git_commit").distinct()
     g = per_type.groupBy("site_id", "git_commit").agg(
@@ -188,7 +188,7 @@ def select_candidate(runs: DataFrame, mk: DataFrame, cfg: PromotionConfig = Prom
         F.max_by(F.struct("run_id", "model_type", "promo_mean_skill"), F.struct("promo_mean_skill", "start_time", "run_id")).alias("_w"),
     )
     j = keys.join(g, ["site_id", "git_commit"], "left")
-    all_types = F.array(*[F.lit(t) for t in sorted(MODEL_TYPES)])
+    all_types = F.array(*[F.lit(t) for t in sorted(cfg.model_types)])
     missing = F.array_sort(F.array_except(all_types, F.coalesce(F.col("_types"), F.array().cast("array<string>"))))
     ok = (F.size(missing) == 0) & (F.col("_noskill") == 0)
     return j.select(
@@ -227,6 +227,27 @@ def resolve_model(versions: DataFrame, runs: DataFrame, stages: tuple[str, ...]
     return top.join(r, "run_id", "left").select("model_name", "stage", F.col("version").cast("int").alias("version"), "run_id", "model_type", "git_commit", "data_hash")
 
 
+def served_versions(calls: DataFrame, versions: DataFrame) -> DataFrame:
+    """Calls per site, answering version and the version in production at the time of the call.
+
+    A version is in production from a 'Production' row of the log until its next
+    row; of rows at one time the alphabetically last stage counts. The few
+    periods of a site travel as one array, so calls are joined by site only.
+    """
+    at = versions.groupBy("model_name", "version", "changed_at").agg(F.max("stage").alias("stage"))
+    until = F.lead("changed_at").over(Window.partitionBy("model_name", "version").orderBy("changed_at"))
+    spans = at.withColumn("until", until).filter("stage = 'Production'")
+    spans = spans.groupBy("model_name").agg(F.collect_list(F.struct("version", "changed_at", "until")).alias("_spans"))
+    t = F.col("logged_at")
+    live = F.filter("_spans", lambda s: (s["changed_at"] <= t) & (s["until"].isNull() | (t < s["until"])))
+    c = calls.filter("model_version is not null").withColumn("model_name", model_name(F.col("site_id"))).join(spans, "model_name", "left")
+    c = c.withColumn("production_version", F.array_max(F.transform(live, lambda s: s["version"])).cast("int"))
+    g = c.groupBy("site_id", F.col("model_version").cast("int").alias("served_version"), "production_version").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at")
+    )
+    return g.withColumn("in_production", F.coalesce(F.col("served_version") == F.col("production_version"), F.lit(False)))
+
+
 def newest_commits(runs: DataFrame) -> DataFrame:
     """Per site, the commit of its newest finished run that has one."""
     r = runs.filter((F.col("status") == "FINISHED") & F.col("git_commit").isNotNull())

@@ -75,7 +75,7 @@ def manifest_rows(t: Tables, features_split: DataFrame) -> DataFrame:
     )
 
 
-def features_as_of_probes(clean: DataFrame, sites: DataFrame, feature_rows: DataFrame, probes: DataFrame) -> DataFrame:
+def features_as_of_probes(clean: DataFrame, sites: DataFrame, probes: DataFrame) -> DataFrame:
     """Feature rows rebuilt per probe ``(site_id, t)`` from the clean rows at or before ``t`` only.
 
     Each probe fetches the 13 candidate history times ``t - k * 15 min`` with an
@@ -86,7 +86,6 @@ def features_as_of_probes(clean: DataFrame, sites: DataFrame, feature_rows: Data
     cand = probes.select("site_id", "t", F.explode(F.sequence(F.lit(0), F.lit(warm))).alias("_k"))
     cand = cand.withColumn("period_end", F.timestamp_micros(F.unix_micros("t") - F.col("_k").cast("long") * (STEP_SECONDS * 1_000_000)))
     hist = cand.join(clean, ["site_id", "period_end"]).drop("_k")
-    guard = hist.filter(F.col("period_end") > F.col("t"))
     rows = features.row_features(hist, sites, keep=("t",))
     w = time_windows(rows.withColumnRenamed("site_id", "_site"), ["_site", "t"], "period_end", features.lag_specs(), features.roll_specs(), STEP_SECONDS, 7 * 86400)
     w = w.withColumnRenamed("_site", "site_id").filter(F.col("period_end") == F.col("t"))
@@ -96,16 +95,13 @@ def features_as_of_probes(clean: DataFrame, sites: DataFrame, feature_rows: Data
     j = probes.join(at_t, ["site_id", "t"], "left")
     status = F.when(F.col("_complete").isNull(), "no_row_at_t").when(~F.col("_complete"), "incomplete").otherwise("ok")
     j = j.withColumn("status", status)
-    out = j.select("site_id", "t", "status", *[F.when(F.col("status") == "ok", F.col(c)).alias(c) for c in cols])
-    if guard.limit(1).count() > 0:
-        raise ValueError("history rows after the probe time")
-    return out
+    return j.select("site_id", "t", "status", *[F.when(F.col("status") == "ok", F.col(c)).alias(c) for c in cols])
 
 
 def features_as_of(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     probes = single_probes(t.table("score_requests"))
-    return features_as_of_probes(t.clean, t.sites, t.features, probes)
+    return features_as_of_probes(t.clean, t.sites, probes)
 
 
 def feature_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe import __version__
-from helioframe.config import HORIZON_LABELS, REFERENCE_NOW
+from helioframe.config import HORIZON_LABELS, REFERENCE_NOW, PromotionConfig
 from helioframe.operators import datasets, evaluation, registry
 from helioframe.plans.context import Tables
 from helioframe.session import new_output_dir
@@ -72,21 +73,65 @@ def promotion_decision(spark: SparkSession, root: str) -> DataFrame:
     return d.drop("incumbent_run_id")
 
 
+def release(runs: DataFrame, metrics: DataFrame, versions: DataFrame, at: datetime, out: str, cfg: PromotionConfig = PromotionConfig()) -> tuple[DataFrame, DataFrame]:
+    """Decide promotions and append the promoted versions to the registry log ``out/model_versions``.
+
+    Decisions and the new rows are written first and returned as written, so
+    appending to a log that was also read changes neither. Each new production
+    version is tagged with its commit, data hash, type, run and skill.
+    """
+    spark = runs.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out, "releases", str(int(at.timestamp() * 1e6)), name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    decisions = stored(registry.promotion_decision(runs, metrics, versions, cfg), "decisions")
+    rows = stored(registry.version_transition(decisions, versions, at), "versions")
+    skill = decisions.select(F.col("candidate_run_id").alias("run_id"), F.col("candidate_skill").alias("promo_mean_skill"))
+    tags = rows.filter("stage = 'Production'").join(runs.select("run_id", "git_commit", "data_hash", "model_type"), "run_id", "left").join(skill, "run_id", "left")
+    tags.write.mode("append").parquet(os.path.join(out, "version_tags"))
+    rows.write.mode("append").parquet(os.path.join(out, "model_versions"))
+    return decisions, rows
+
+
 def version_transition(spark: SparkSession, root: str, at: datetime = REFERENCE_NOW, out: str | None = None) -> DataFrame:
-    """Registry rows for each promotion, appended to a copy of the model-version log under ``out``."""
+    """Registry rows that make each promoted run the new production version, appended to the log under ``out``."""
     t = Tables(spark, root)
-    versions = t.table("model_versions")
-    d = registry.promotion_decision(t.table("runs"), t.metrics, versions)
-    rows = registry.version_transition(d, versions, at)
-    runs = t.table("runs").select("run_id", "git_commit", "data_hash", "model_type")
-    skill = t.metrics.filter(F.col("metric_key") == "promo.mean_skill").groupBy("run_id").agg(F.max_by("value", "step").alias("promo_mean_skill"))
-    tags = rows.filter(F.col("stage") == "Production").join(runs, "run_id", "left").join(skill, "run_id", "left")
-    out = out or new_output_dir(spark, "registry")
-    versions.unionByName(rows).write.mode("overwrite").parquet(os.path.join(out, "model_versions"))
-    tags.write.mode("overwrite").parquet(os.path.join(out, "version_tags"))
+    _, rows = release(t.table("runs"), t.metrics, t.table("model_versions"), at, out or new_output_dir(spark, "registry"))
     return rows
 
 
+def release_models(spark: SparkSession, root: str, at: datetime = REFERENCE_NOW, out: str | None = None) -> DataFrame:
+    """Make each site's promoted run its production model and show what every site serves afterwards.
+
+    ``out`` holds the registry log that grows with each release; a new one
+    starts as a copy of ``model_versions``. ``at`` must be later than its rows.
+    A second release without new runs promotes nothing.
+    """
+    t = Tables(spark, root)
+    runs = t.table("runs")
+    if out is None:
+        out = new_output_dir(spark, "registry")
+        t.table("model_versions").write.parquet(os.path.join(out, "model_versions"))
+    log = os.path.join(out, "model_versions")
+    decisions, rows = release(runs, t.metrics, spark.read.parquet(log), at, out)
+    now = registry.resolve_model(spark.read.parquet(log), runs, ("Production",)).drop("stage")
+    archived = rows.filter("stage = 'Archived'").select("model_name", F.col("version").alias("archived_version"))
+    sites = runs.select("site_id").distinct().join(decisions.select("site_id", "decision"), "site_id", "left")
+    named = sites.withColumn("model_name", registry.model_name(F.col("site_id")))
+    return named.join(now, "model_name", "left").join(archived, "model_name", "left").select(
+        "site_id", "decision", "version", "run_id", "model_type", "git_commit", "data_hash", "archived_version"
+    )
+
+
+def served_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Which model versions answered each site's calls, and whether they were in production at that time."""
+    t = Tables(spark, root)
+    return registry.served_versions(t.calls, t.table("model_versions"))
+
+
 def staging_pick(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return registry.staging_pick(t.table("runs"), t.metrics)
@@ -127,21 +172,37 @@ def run_rows(t: Tables, model_type: str, git_commit: str, data_hash: DataFrame |
     )
 
 
+FINGERPRINT = "fingerprint"
+
+
+def new_run_ids(sites: DataFrame) -> DataFrame:
+    """A run id per site that no other run has."""
+    return sites.select("site_id", F.md5(F.concat_ws("|", F.col("site_id").cast("string"), F.lit(uuid.uuid4().hex))).alias("run_id"))
+
+
+def full_runs(rows: DataFrame) -> DataFrame:
+    """Rows with a ``run_id`` in the columns of the ``runs`` table."""
+    now = F.current_timestamp()
+    return rows.select(
+        "run_id", "site_id", F.lit("training").alias("experiment"), F.col("model_type").alias("run_name"), "model_type", "status",
+        now.alias("start_time"), now.alias("end_time"), "git_commit", "data_hash",
+        "train_window_start", "train_window_end", "promo_window_start", "promo_window_end",
+    )
+
+
 def run_log(
-    spark: SparkSession, root: str, model_type: str = "persistence", git_commit: str | None = None,
-    data_hash: str | None = None, out: str | None = None,
+    spark: SparkSession, root: str, model_type: str = "persistence", git_commit: str | None = code_version(),
+    data_hash: str | None = FINGERPRINT, out: str | None = None,
 ) -> DataFrame:
-    """Record a training run per prepared site and append it to a runs table.
+    """Record a training run per prepared site and append it to the ``runs`` table under ``out``.
 
-    The commit defaults to the library's code version and the data hash to
-    the per-site fingerprint of the feature table.
+    ``data_hash`` is a hash, or ``FINGERPRINT`` for that of each site's feature
+    table. Without a commit or a data hash the run is refused.
     """
     t = Tables(spark, root)
-    commit = code_version() if git_commit is None else git_commit
-    dh = datasets.fingerprint(t.features) if data_hash is None else data_hash
-    rows = run_rows(t, model_type, commit, dh)
+    rows = run_rows(t, model_type, git_commit, datasets.fingerprint(t.features) if data_hash == FINGERPRINT else data_hash)
     out = out or new_output_dir(spark, "runs")
-    rows.write.mode("append").parquet(os.path.join(out, "runs"))
+    full_runs(rows.join(new_run_ids(t.sites), "site_id")).write.mode("append").parquet(os.path.join(out, "runs"))
     return rows
 
 
@@ -175,23 +236,23 @@ def baseline_metric_rows(t: Tables) -> DataFrame:
     return rows.join(ok, "site_id")
 
 
-def train_baseline(spark: SparkSession, root: str, git_commit: str | None = None, out: str | None = None) -> DataFrame:
+def train_baseline(
+    spark: SparkSession, root: str, git_commit: str | None = None, out: str | None = None, tables: Tables | None = None
+) -> DataFrame:
     """Backtest persistence, score the holdout and log one run with its metrics per site.
 
-    The run id is the MD5 of site, commit and data fingerprint, so a rerun on
-    the same data and code names the same run.  A failed baseline check or a
-    missing stable clear-sky window marks the run FAILED.
+    A failed baseline check or a missing stable clear-sky window marks the
+    run FAILED.
     """
     from helioframe.plans import baseline as baseline_jobs
 
-    t = Tables(spark, root)
+    t = tables or Tables(spark, root)
     commit = code_version() if git_commit is None else git_commit
     fp = datasets.fingerprint(t.features)
-    run_id = F.md5(F.concat_ws("|", F.col("site_id").cast("string"), F.lit(commit), F.col("fingerprint")))
-    ids = fp.select("site_id", run_id.alias("run_id"))
+    ids = new_run_ids(fp)
     metrics = baseline_metric_rows(t).join(ids, "site_id").select("site_id", "run_id", "metric_key", "value")
     checks = evaluation.baseline_checks(evaluation.cv_summary(t.backtest), t.backtest).groupBy("site_id").agg(F.bool_and("passed").alias("_bc"))
-    window = baseline_jobs.stable_clear_window(spark, root).select("site_id", (F.col("status") == "ok").alias("_sw"))
+    window = baseline_jobs.clear_window(t).select("site_id", (F.col("status") == "ok").alias("_sw"))
     runs = run_rows(t, "persistence", commit, fp).join(ids, "site_id")
     runs = runs.join(checks, "site_id", "left").join(window, "site_id", "left")
     passed = F.coalesce(F.col("_bc"), F.lit(False)) & F.coalesce(F.col("_sw"), F.lit(False))

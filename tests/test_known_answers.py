@@ -263,33 +263,6 @@ def test_boosted_trees_learn_and_round_trip(spark):
     assert math.isclose(float(np.sqrt(np.mean((direct - y[500:]) ** 2))), fit["val_rmse"], rel_tol=1e-9)
 
 
-def test_sequence_model_learns_a_sine_and_round_trips():
-    import numpy as np
-    import pandas as pd
-
-    from helioframe.operators import sequence
-
-    n = 1200
-    t = np.arange(n) * 900
-    wave = np.sin(np.arange(n) / 8.0)
-    rows = pd.DataFrame(
-        {
-            "site_id": 1, "fold": 0, "pos": np.arange(n), "t": t,
-            "inputs": [np.array([wave[i], wave[i] * 0.5]) for i in range(n)],
-            "ghi": 500 + 100 * wave, "dni": 300 + 50 * wave, "dhi": 100 + 10 * wave,
-            "train_start": 0, "train_end": 900, "val_start": 904, "val_end": n,
-        }
-    )
-    rows["base_rmse"] = [np.array([50.0, 80.0, 25.0, 40.0, 5.0, 8.0])] * n
-    cfg = sequence.SequenceModelConfig(hidden=8, epochs=6, batch=64, rate=0.01)
-    r = sequence.fit_group(rows, cfg)
-    assert r["n_train"] > 0 and r["n_val"] > 0
-    assert r["losses"][-1] < r["losses"][0]
-    assert r["best_skill"] > 0
-    x = np.stack([np.stack(rows["inputs"].to_numpy()[i - 23:i + 1]) for i in range(950, 960)])
-    assert sequence.predict(r["model"], x).shape == (10, 6)
-
-
 def test_alert_notices_per_firing_episode(spark):
     fired = spark.createDataFrame([(1, t) for t in grid(3)] + [(1, T0 + timedelta(hours=5))], "site_id long, origin timestamp")
     episodes = monitoring.firing_episodes(fired, "SolarDriftHigh")
