@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,14 +14,17 @@ from helioframe.llm.staging import Stage
 from helioframe.session import ship_package
 from helioframe.sources.tables import read_table
 
+#: A line of nothing else is blank.
+BLANK = " \t\r\x0b\x0c\x85\xa0\u2028\u2029\u3000\ufeff"
+
 
 @dataclass(frozen=True)
 class LineDedup:
-    """A line that can bring two documents together has at least ``least_chars`` characters.
+    """A block that can bring two documents together has at least ``least_chars`` characters, in one line or in several.
 
-    Lines in up to ``rare`` documents are rare: they find the pairs to align.
-    A line in more documents is boilerplate; it needs no alignment, since it is
-    a shared block by itself, and stays in the first document that has it.
+    Blocks that occur up to ``rare`` times are rare: they find the pairs to align.
+    A block that occurs more often is boilerplate; it needs no alignment, and
+    stays in the first document that has it.
     """
 
     least_chars: int = 30
@@ -70,15 +73,83 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return found
 
 
+def _runs_by_end(sizes: list[int], least: int) -> list[tuple[int, int]]:
+    """For each line, the shortest run of lines that ends there and has ``least`` characters: its first line and the one after its last."""
+    found = []
+    low = total = 0
+    for high, n in enumerate(sizes):
+        total += n
+        while total - sizes[low] >= least:
+            total -= sizes[low]
+            low += 1
+        if total >= least:
+            found.append((low, high + 1))
+    return found
+
+
+def runs(sizes: list[int], least: int) -> list[tuple[int, int]]:
+    """The shortest runs of lines with ``least`` characters that begin or end at each line.
+
+    Every longer run is made up of such runs. So two documents with a common
+    block of that many characters have runs in common that cover all of it,
+    however short its lines are.
+    """
+    n = len(sizes)
+    return sorted({*_runs_by_end(sizes, least), *((n - high, n - low) for low, high in _runs_by_end(sizes[::-1], least))})
+
+
+def _parts(lines: list[int | None]) -> tuple[list[int], list[int]]:
+    """Positions of the lines that are not blank, and the bounds of their parts: a blank line belongs to the line before it, or else to the first."""
+    at = [i for i, x in enumerate(lines) if x is not None]
+    return at, [0, *at[1:], len(lines)]
+
+
+def _blocks(least: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hashes of all runs of each document, with the positions that go when the run is removed."""
+
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            row, block, low, high = [], [], [], []
+            for k, (lines, sizes) in enumerate(zip(b.column("lines").to_pylist(), b.column("sizes").to_pylist())):
+                at, bounds = _parts(lines)
+                words = [lines[i] for i in at]
+                spans = runs([sizes[i] for i in at], least)
+                keys = [hash(tuple(words[i:j])) for i, j in spans]
+                if words and not spans:  # a text below the least size is one block, and equals only whole texts
+                    spans, keys = [(0, len(words))], [hash((0, *words))]
+                row += [k] * len(spans)
+                block += keys
+                low += [bounds[i] for i, _ in spans]
+                high += [bounds[j] for _, j in spans]
+            own = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id").take(own), b.column("print").take(own), pa.array(block, pa.int64()), pa.array(low, pa.int32()), pa.array(high, pa.int32())], ["doc_id", "print", "block", "low", "high"]
+            )
+
+    return found
+
+
+def _aligned(earlier: list[int | None], later: list[int | None]) -> list[int]:
+    """Positions in ``later`` that are aligned with ``earlier``, with the blank lines that belong to them."""
+    at, bounds = _parts(later)
+    pairs = patience([x for x in earlier if x is not None], [later[i] for i in at])
+    return [i for _, j in pairs for i in range(bounds[j], bounds[j + 1])]
+
+
 def _shared_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         later, earlier = b.column("later_lines").to_pylist(), b.column("earlier_lines").to_pylist()
-        cut = [[j for _, j in patience(x, y)] for x, y in zip(earlier, later)]
+        cut = [_aligned(x, y) for x, y in zip(earlier, later)]
         yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("print"), pa.array(cut, pa.list_(pa.int32()))], ["doc_id", "print", "cut"])
 
 
+def _filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANK)) != ""
+
+
 def line_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, "\n", -1), lambda x: F.xxhash64(x))
+    """A hash for each line, null for a blank one."""
+    return F.transform(F.split(text, "\n", -1), lambda x: F.when(_filled(x), F.xxhash64(x)))
 
 
 def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFrame:
@@ -87,7 +158,9 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
     Lines end at a line feed. A document loses a line when an earlier document,
     one with a smaller ``doc_id``, has it in a common block; so every line stays
     at least once, in the first document that has it, and the rest of a text is
-    unchanged. All other columns are passed on; own columns of the names
+    unchanged. Short lines form blocks together: verse, lists and dialogue are
+    found as prose is, while a short line that only happens to be in two
+    otherwise different texts stays. Blank lines go with the line before them. All other columns are passed on; own columns of the names
     ``n_lines`` and ``n_removed`` are replaced.
 
     - Null text: stays null, with no lines. Empty text: one empty line, kept.
@@ -97,20 +170,20 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
     - A line that comes more than once inside one document stays.
     - An empty table gives an empty result.
 
-    Each shared line leads to the first document that has it, not to all of
-    them, so pairs grow with the lines; only line hashes are compared.
+    Each shared block leads to the first document that has it, not to all of
+    them, so pairs grow with the blocks; only line hashes are compared.
     """
     spark = docs.sparkSession
     ship_package(spark)
     stage = Stage(spark, "lines")
     own = F.xxhash64("text").alias("print")
     named = docs.filter("doc_id is not null and text is not null")
-    sequences = stage.write(named.select("doc_id", own, line_hashes(F.col("text")).alias("lines"), F.transform(F.split("text", "\n", -1), lambda x: F.char_length(x) >= cfg.least_chars).alias("long")))
-    lines = sequences.select("doc_id", "print", F.posexplode(F.arrays_zip("lines", "long")).alias("at", "line")).filter("line.long").select("doc_id", "print", "at", F.col("line.lines").alias("line"))
-    shared = stage.write(lines.groupBy("line", "doc_id").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("one").alias("n"), F.min("doc_id").alias("first")).filter("n > 1"))
-    hits = stage.write(lines.join(shared, "line").filter("doc_id > first").select("doc_id", "print", "at", "first", "n"))
+    sequences = stage.write(named.select("doc_id", own, line_hashes(F.col("text")).alias("lines"), F.transform(F.split("text", "\n", -1), lambda x: F.char_length(x)).alias("sizes")))
+    blocks = sequences.mapInArrow(_blocks(cfg.least_chars), "doc_id long, print long, block long, low int, high int")
+    shared = stage.write(blocks.groupBy("block").agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("last > first").drop("last"))
+    hits = stage.write(blocks.join(shared, "block").filter("doc_id > first").select("doc_id", "print", F.sequence("low", F.col("high") - 1).alias("cut"), "first", "n"))
 
-    common = hits.filter(F.col("n") > cfg.rare).groupBy("doc_id", "print").agg(F.collect_set("at").alias("cut"))
+    common = hits.filter(F.col("n") > cfg.rare).select("doc_id", "print", "cut")
     pairs = hits.filter(F.col("n") <= cfg.rare).select("doc_id", "print", "first").distinct()
     sides = (
         pairs.join(sequences.select("doc_id", "print", F.col("lines").alias("later_lines")), ["doc_id", "print"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from helioframe.llm.lines import LineDedup, patience, remove_shared_lines
+from helioframe.llm.lines import LineDedup, patience, remove_shared_lines, runs
 
 from .conftest import ODD
 
@@ -37,3 +37,15 @@ def test_patience_keeps_the_order():
     assert len(patience([1, 2, 3], [3, 1, 2])) == 2
     assert patience([5, 5, 1], [5, 5, 1]) == [(0, 0), (1, 1), (2, 2)]
     assert patience([], [1]) == []
+
+
+def test_short_lines_form_blocks(made):
+    verse = "\n".join(f"verse {i}" for i in range(8))
+    docs = made([(1, f"{verse}\n\nend"), (2, f"new\n\n{verse}\n\nown"), (3, verse), (4, "verse 3\nelse"), (5, "tiny"), (6, "tiny")])
+    assert texts(remove_shared_lines(docs)) == {1: (f"{verse}\n\nend", 0), 2: ("new\n\nown", 9), 3: ("", 8), 4: ("verse 3\nelse", 0), 5: ("tiny", 0), 6: ("", 1)}
+
+
+def test_runs_cover_every_block_of_the_least_size():
+    assert runs([40, 5, 5], 30) == [(0, 1), (0, 2), (0, 3)]
+    assert runs([20, 5, 20], 30) == [(0, 3)]
+    assert runs([10, 10], 30) == []
