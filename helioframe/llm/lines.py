@@ -22,9 +22,9 @@ BLANK = " \t\r\x0b\x0c\x85\xa0\u2028\u2029\u3000\ufeff"
 class LineDedup:
     """A block that can bring two documents together has at least ``least_chars`` characters, in one line or in several.
 
-    Blocks that occur up to ``rare`` times are rare: they find the pairs to align.
-    A block that occurs more often is boilerplate; it needs no alignment, and
-    stays in the first document that has it.
+    ``rare`` only says how the work is spread: an earlier document whose block
+    occurs more often is copied, once for each ``rare`` occurrences, so that no
+    task aligns all later documents with it.
     """
 
     least_chars: int = 30
@@ -184,10 +184,12 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
     hits = stage.write(blocks.join(shared, "block").filter("doc_id > first").select("doc_id", "print", F.sequence("low", F.col("high") - 1).alias("cut"), "first", "n"))
 
     common = hits.filter(F.col("n") > cfg.rare).select("doc_id", "print", "cut")
-    pairs = hits.filter(F.col("n") <= cfg.rare).select("doc_id", "print", "first").distinct()
+    copy = F.pmod(F.xxhash64("doc_id", "print"), F.ceil(F.col("n") / cfg.rare)).alias("copy")
+    pairs = stage.write(hits.groupBy("doc_id", "print", "first").agg(F.max("n").alias("n")).select("doc_id", "print", "first", copy))
+    earlier = pairs.select("first", "copy").distinct().join(sequences.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier_lines")), "first")
     sides = (
         pairs.join(sequences.select("doc_id", "print", F.col("lines").alias("later_lines")), ["doc_id", "print"])
-        .join(sequences.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier_lines")), "first")
+        .join(earlier, ["first", "copy"])
         .select("doc_id", "print", "later_lines", "earlier_lines")
     )
     aligned = sides.mapInArrow(_shared_positions, "doc_id long, print long, cut array<int>")

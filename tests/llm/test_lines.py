@@ -49,3 +49,9 @@ def test_runs_cover_every_block_of_the_least_size():
     assert runs([40, 5, 5], 30) == [(0, 1), (0, 2), (0, 3)]
     assert runs([20, 5, 20], 30) == [(0, 3)]
     assert runs([10, 10], 30) == []
+
+
+def test_frequency_does_not_change_what_goes(made):
+    docs = made([(0, f"{A}\nown\nshort\n{B}"), *((i, f"{A}\nnew {i}\nshort\nelse {i}\n{B}") for i in range(1, 20))])
+    want = {0: (f"{A}\nown\nshort\n{B}", 0)} | {i: (f"new {i}\nelse {i}", 3) for i in range(1, 20)}
+    assert texts(remove_shared_lines(docs, LineDedup(rare=5))) == texts(remove_shared_lines(docs, LineDedup(rare=100))) == want
