@@ -167,11 +167,14 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
     - Null id: such a row is left as it is.
     - Repeated rows under one id: no earlier document than themselves, so they
       lose nothing to each other.
-    - A line that comes more than once inside one document stays.
+    - A line that comes more than once inside one document stays there, if no
+      earlier document has it.
     - An empty table gives an empty result.
 
-    Each shared block leads to the first document that has it, not to all of
-    them, so pairs grow with the blocks; only line hashes are compared.
+    A shared block goes wherever it stands, in whatever order. Alignment adds
+    the short lines between such blocks: each block leads to the first document
+    that has it, not to all of them, so pairs grow with the blocks. Only line
+    hashes are compared.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -183,7 +186,7 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
     shared = stage.write(blocks.groupBy("block").agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("last > first").drop("last"))
     hits = stage.write(blocks.join(shared, "block").filter("doc_id > first").select("doc_id", "print", F.sequence("low", F.col("high") - 1).alias("cut"), "first", "n"))
 
-    common = hits.filter(F.col("n") > cfg.rare).select("doc_id", "print", "cut")
+    common = hits.select("doc_id", "print", "cut")
     copy = F.pmod(F.xxhash64("doc_id", "print"), F.ceil(F.col("n") / cfg.rare)).alias("copy")
     pairs = stage.write(hits.groupBy("doc_id", "print", "first").agg(F.max("n").alias("n")).select("doc_id", "print", "first", copy))
     earlier = pairs.select("first", "copy").distinct().join(sequences.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier_lines")), "first")

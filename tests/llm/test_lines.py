@@ -55,3 +55,8 @@ def test_frequency_does_not_change_what_goes(made):
     docs = made([(0, f"{A}\nown\nshort\n{B}"), *((i, f"{A}\nnew {i}\nshort\nelse {i}\n{B}") for i in range(1, 20))])
     want = {0: (f"{A}\nown\nshort\n{B}", 0)} | {i: (f"new {i}\nelse {i}", 3) for i in range(1, 20)}
     assert texts(remove_shared_lines(docs, LineDedup(rare=5))) == texts(remove_shared_lines(docs, LineDedup(rare=100))) == want
+
+
+def test_shared_lines_go_even_if_the_first_holder_cannot_be_aligned(made):
+    docs = made([(1, f"{A}\none\n{A}\n{B}\n{C}"), (2, f"{A}\ntwo"), (3, f"{A}\nthree"), (4, f"{C}\nfour\n{B}")])
+    assert texts(remove_shared_lines(docs)) == {1: (f"{A}\none\n{A}\n{B}\n{C}", 0), 2: ("two", 1), 3: ("three", 1), 4: ("four", 2)}
