@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +51,57 @@ class Pieces:
 
 @dataclass(frozen=True)
 class Packing:
-    """Documents travel in packs of about ``pack_bytes``; a run without a space is cut after ``longest`` bytes."""
+    """Documents travel in packs of about ``pack_bytes``; a run without a space travels in parts of up to ``longest`` bytes, cut between its pieces."""
 
     pack_bytes: int = 8 << 20
     longest: int = 400
 
 
-def _units(column: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def piece_ends(run: str, rank: dict[str, int]) -> list[int]:
+    """Where the pieces of a run end. The neighbours that make the best piece merge first, leftmost on ties, in time that grows little faster than the run."""
+    size = len(run)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))  # where the next piece starts, and the one before
+    waiting: list[tuple[int, int, int, int]] = []
+
+    def offer(start: int) -> None:
+        if start >= 0 and after[start] < size:
+            middle = after[start]
+            end = after[middle]
+            if (best := rank.get(run[start:end])) is not None:
+                heappush(waiting, (best, start, middle, end))
+
+    for start in range(size):
+        offer(start)
+    while waiting:
+        _, start, middle, end = heappop(waiting)
+        if after[start] != middle or after[middle] != end:
+            continue  # one of the two has merged with another since
+        after[start], after[middle] = end, -1
+        if end < size:
+            before[end] = start
+        offer(before[start])
+        offer(start)
+    ends, at = [], 0
+    while at < size:
+        at = after[at]
+        ends.append(at)
+    return ends
+
+
+def _cuts(run: bytes, longest: int, rank: dict[str, int]) -> list[int]:
+    """Places between the pieces of a long run, at most ``longest`` bytes apart unless one piece is longer. Each part has the pieces that it has in the whole run."""
+    text = run.decode()
+    cuts, low, at, last = [], 0, 0, 0
+    for end in piece_ends(text, rank):
+        size = len(text[last:end].encode())
+        if at + size - low > longest and at > low:
+            cuts.append(at)
+            low = at
+        at, last = at + size, end
+    return cuts
+
+
+def _units(column: pa.Array, longest: int, rank: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of all texts, each with a space in front, and their units: start, end, and the first unit of each text.
 
     A unit is a line feed, or a run of spaces with what follows up to the next
@@ -74,23 +119,22 @@ def _units(column: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray, np.n
     end = np.append(start[1:], len(data))
     more = []
     for k in np.flatnonzero(end - start > longest):
-        for at in range(start[k] + longest, end[k], longest):
-            while data[at] & 0xC0 == 0x80:  # not inside a character
-                at -= 1
-            more.append(at)
+        more += [int(start[k]) + at for at in _cuts(data[start[k] : end[k]].tobytes(), longest, rank)]
     if more:
         start = np.unique(np.concatenate((start, more)))
         end = np.append(start[1:], len(data))
     return data, start, end, np.searchsorted(start, offsets)
 
 
-def _packs(cfg: Packing) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packs(cfg: Packing, pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each pack: its distinct units, and its documents as numbers of units, compressed. Frequent units have low numbers."""
+    order_of = np.unique(-np.array(pieces.score), return_inverse=True)[1].tolist()
+    known = {p.replace(SPACE, " "): order_of[i] for i, p in enumerate(pieces.text) if pieces.normal[i]}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for pack in slices(whole, "text", cfg.pack_bytes):
-                parts = [_units(b.column("text"), cfg.longest) for b in slices(pack, "text")]
+                parts = [_units(b.column("text"), cfg.longest, known) for b in slices(pack, "text")]
                 hashes = [hash_spans(*part[:3]) for part in parts]
                 _, at, number, count = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
                 order = np.argsort(-count, kind="stable")
@@ -251,9 +295,8 @@ def _assembled(width: type) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
 def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFrame:
     """Token ids of whole texts: ``doc_id``, ``ids`` and ``n_tokens``, one row for each row of ``docs``.
 
-    The ids are those that the model's own library gives, but for runs of over
-    ``cfg.longest`` bytes without a space, which are cut there. Characters that
-    the model lacks become their bytes, so ``decode`` gives every text back.
+    The ids are those that the model's own library gives. Characters that the
+    model lacks become their bytes, so ``decode`` gives every text back.
 
     Null text: null ids, 0 tokens. Empty text: no ids. Null and repeated
     ``doc_id``: rows are encoded like any other. Other columns are ignored. An
@@ -262,7 +305,7 @@ def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFra
     spark = docs.sparkSession
     ship_package(spark)
     stage = Stage(spark, "pieces")
-    packed = docs.select("doc_id", "text").mapInArrow(_packs(cfg), "docs binary, units array<string>")
+    packed = docs.select("doc_id", "text").mapInArrow(_packs(cfg, pieces), "docs binary, units array<string>")
     packs = stage.write(packed.withColumn("pack", F.monotonically_increasing_id()))
     # Room for 4 million writing tasks of 65,536 packs with 33 million units each.
     pack = (F.shiftright("pack", 33) * 2**16 + F.col("pack").bitwiseAND(F.lit(2**16 - 1))).alias("pack")

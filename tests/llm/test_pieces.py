@@ -35,3 +35,16 @@ def test_runs_without_spaces_are_cut_but_come_back(made, path):
     text = "abcé" * 3000
     assert decode(encode(made([text]), pieces), pieces).first().text == text
     assert encode(made([text]).limit(0), pieces).count() == 0
+
+
+def test_long_runs_without_spaces_have_the_ids_of_the_library(made, path):
+    import base64
+    import random
+
+    from sentencepiece import SentencePieceProcessor
+
+    library, pieces = SentencePieceProcessor(model_file=path), Pieces.load(path)
+    # Made-up runs: an address, encoded bytes, joined words, and characters of several bytes.
+    texts = ["https://a.example/" + "/".join(["section", "international", "information"] * 40), base64.b64encode(random.Random(1).randbytes(6000)).decode(), "theinternationalstandard" * 60, "a " + "naïvefaçade漢字🙂" * 50, "=" * 3000]
+    rows = encode(made(texts), pieces).collect()
+    assert {r.doc_id: r.ids for r in rows} == {i: library.encode(t) for i, t in enumerate(texts)}
