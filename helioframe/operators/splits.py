@@ -143,6 +143,23 @@ def train_folds_of(pos: str, n: str, cfg: FoldConfig = FoldConfig()):
     ).otherwise(F.array().cast("array<int>"))
 
 
+def fold_roles(pos: str, n: str, cfg: FoldConfig = FoldConfig()):
+    """Folds that read the row at ``pos`` and what for, as structs of ``fold`` and ``role``.
+
+    'gap' rows lie between a fold's train and validation rows. Rows from ``n`` on
+    follow the train split; the last fold reads them as 'promo'.
+    """
+    first_val = F.col(n) - cfg.n_folds * cfg.val_size
+
+    def role(j):
+        val_start = F.col(n) - (cfg.n_folds - j) * cfg.val_size
+        kind = F.when(F.col(pos) >= F.col(n), "promo").when(F.col(pos) >= val_start, "val").when(F.col(pos) < val_start - cfg.gap, "train").otherwise("gap")
+        return F.struct(j.cast("int").alias("fold"), kind.alias("role"))
+
+    reads = F.filter(F.sequence(F.lit(0), F.lit(cfg.n_folds - 1)), lambda j: (F.col(pos) < F.col(n) - (cfg.n_folds - 1 - j) * cfg.val_size) | (j == cfg.n_folds - 1))
+    return F.transform(F.when(first_val - cfg.gap > 0, reads), role)
+
+
 def fold_summary(positions: DataFrame, folds: DataFrame) -> DataFrame:
     """Sizes and time ranges of each ok fold's train and validation blocks."""
     ok = folds.filter(F.col("status") == "ok")

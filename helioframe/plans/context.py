@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helioframe.config import HORIZONS, FeatureConfig, FoldConfig, MonitorConfig, SplitConfig, feature_columns
 from helioframe.operators import evaluation, features, monitoring, registry, serving, splits
 from helioframe.session import shared_dir, ship_package
+from helioframe.sources import csv_exports
 from helioframe.sources.readings import canonical_series
 from helioframe.sources.requests import validate_requests
 from helioframe.sources.tables import read_table
@@ -24,13 +25,16 @@ class Tables:
         split_cfg: SplitConfig = SplitConfig(),
         fold_cfg: FoldConfig = FoldConfig(),
         monitor_cfg: MonitorConfig = MonitorConfig(),
+        with_history: bool = False,
     ):
+        """``with_history`` extends the clean series with the CSV exports of older history."""
         self.spark = spark
         self.root = root
         self.fcfg = features_cfg
         self.scfg = split_cfg
         self.kcfg = fold_cfg
         self.mcfg = monitor_cfg
+        self.with_history = with_history
         self._memo: dict[str, DataFrame] = {}
         ship_package(spark)
 
@@ -44,6 +48,11 @@ class Tables:
             self._memo[key] = build()
         return self._memo[key]
 
+    def only(self, sites: DataFrame) -> None:
+        """Keep only the readings and CSV exports of ``sites``; call it before anything is built from them."""
+        for name in ("readings", "csv_files"):
+            self._memo[name] = self.table(name).join(sites, "site_id", "left_semi")
+
     @property
     def readings(self) -> DataFrame:
         return self.table("readings")
@@ -63,7 +72,13 @@ class Tables:
 
     @property
     def clean(self) -> DataFrame:
-        return self._get("clean", lambda: self._stage(canonical_series(self.readings)))
+        def build():
+            series = canonical_series(self.readings)
+            if self.with_history:
+                series = csv_exports.extended_series(series, csv_exports.parsed_lines(self.table("csv_files"), self.table("csv_lines"))).drop("from_csv")
+            return self._stage(series)
+
+        return self._get("clean", build)
 
     @property
     def bounds(self) -> DataFrame:

@@ -243,24 +243,36 @@ def test_request_reject_reasons(spark, body, reason):
     assert validate_requests(df).collect()[0]["reason"] == reason
 
 
-def test_boosted_trees_learn_and_round_trip(spark):
+def test_boosted_trees_learn_and_round_trip():
     import numpy as np
 
-    from helioframe.operators import trees
+    from helioframe.operators import stored_models, trees
 
     rnd = np.random.default_rng(1)
     x = rnd.normal(size=(600, 5))
     y = 3 * x[:, 0] + np.where(x[:, 1] > 0, 2.0, -2.0)
-    rows = [(1, 0, "train" if i < 500 else "val", T0 + timedelta(minutes=15 * i), "ghi", 1, float(y[i]), [float(v) for v in x[i]]) for i in range(600)]
-    df = spark.createDataFrame(rows, "site_id long, fold int, role string, period_end timestamp, target string, horizon int, label double, inputs array<double>")
-    fit = trees.train_trees(df, trees.TreeConfig(rounds=80, patience=10)).collect()[0]
-    assert fit["n_train"] == 500 and fit["n_val"] == 100 and 1 <= fit["best_round"] <= 80
-    assert fit["val_rmse"] < 0.5 * float(np.std(y[500:]))
-    models = spark.createDataFrame([(1, "ghi", 1, fit["model"])], "site_id long, target string, horizon int, model string")
-    scored = trees.score_trees(df.filter("role = 'val'").select("site_id", "period_end", "inputs"), models).orderBy("period_end").collect()
-    direct = trees.predict_model(fit["model"], x[500:])
-    assert np.allclose([r["y_pred"] for r in scored], direct)
-    assert math.isclose(float(np.sqrt(np.mean((direct - y[500:]) ** 2))), fit["val_rmse"], rel_tol=1e-9)
+    edges = [np.quantile(x[:, j], np.arange(1, 64) / 64) for j in range(5)]
+    bins = np.stack([np.searchsorted(e, x[:, j], side="right") for j, e in enumerate(edges)], axis=1)
+    start, fitted, train_rmse, val_rmse = trees.fit(bins[:500], y[:500], bins[500:], y[500:], trees.TreeConfig(rounds=150, patience=10))
+    assert 1 <= len(fitted) <= 150 and train_rmse < val_rmse < 0.3 * float(np.std(y[500:]))
+    # Stored trees see the inputs themselves, in any order, and give the same forecasts.
+    names = [f"x{j}" for j in range(5)]
+    store = trees.stored(start, fitted, edges, names)
+    got = sum(stored_models.tree_values(x[500:, ::-1], names[::-1], tree) for tree in store)
+    assert math.isclose(float(np.sqrt(np.mean((got - y[500:]) ** 2))), val_rmse, rel_tol=1e-9)
+
+
+def test_a_tree_takes_the_best_split_of_each_node():
+    import numpy as np
+
+    from helioframe.operators import trees
+
+    # By hand: column 1 splits after bin 0; below that, column 0 splits after bin 1.
+    x = np.array([[0, 0], [1, 0], [2, 0], [3, 0], [0, 1], [1, 1], [2, 2], [3, 2]])
+    y = np.array([1.0, 1, 5, 5, 20, 20, 20, 20])
+    tree = trees.grow(x, -y, np.arange(2), trees.TreeConfig(bins=4, l2=0.0, depth=2))
+    assert (tree.feature[0], tree.last[0]) == (1, 0) and (tree.feature[1], tree.last[1]) == (0, 1)
+    assert tree(x).tolist() == y.tolist()
 
 
 def test_alert_notices_per_firing_episode(spark):

@@ -25,17 +25,17 @@ NAMES = [
 
 @pytest.fixture(scope="module")
 def root(tmp_path_factory) -> str:
-    """Site 1 reports from May 2025 to May 2026, with a gap and three days of far too high irradiance; site 2 is young."""
+    """Site 1 reports from May 2025 to May 2026, with a gap and three days on which its irradiance sensor is stuck, at night too; site 2 is young."""
     r = np.random.default_rng(11)
     t = pd.date_range("2025-05-01", "2026-05-10", freq="15min", tz="UTC")
     t = t[(t < "2025-12-24") | (t > "2025-12-24T02:00")]
     hour = t.hour + t.minute / 60
     sun = np.clip(np.sin((hour - 6) / 12 * np.pi), 0, None)
-    high = (t >= "2026-02-01") & (t < "2026-02-04")
-    sky = np.where(high, 6.0, 0.4 + 0.6 * r.random(len(t)))
+    stuck = (t >= "2026-02-01") & (t < "2026-02-04")
+    sky = 0.4 + 0.6 * r.random(len(t))
     rows = pd.DataFrame({
         "site_id": 1, "source_file": "site_1/all.csv", "line_no": np.arange(1, len(t) + 1), "period_end": t.strftime("%Y-%m-%dT%H:%M:%SZ"), "period": "PT15M",
-        "ghi": 900 * sun * sky, "dni": 700 * sun * sky, "dhi": 150 * sun * sky, "gti": 950 * sun * sky, "air_temp": 10 + 5 * r.random(len(t)),
+        "ghi": np.where(stuck, 1200.0, 900 * sun * sky), "dni": 700 * sun * sky, "dhi": 150 * sun * sky, "gti": 950 * sun * sky, "air_temp": 10 + 5 * r.random(len(t)),
         "wind_speed_100m": 3 + r.random(len(t)), "zenith": 90 - 60 * np.sin((hour - 6) / 12 * np.pi), "azimuth": hour * 15 - 180, "cloud_opacity": 10.0,
     })
     folder = tmp_path_factory.mktemp("history")
@@ -93,6 +93,26 @@ def test_windows_hold_every_step_and_the_labels_after_them(spark, root, shared,
         assert np.allclose(np.stack(r.x), frame.loc[t - (length - 1) * step : t, model_inputs()].to_numpy("float64"))
 
 
+def test_first_drift_alert_by_hand(spark, root, shared, tables):
+    names = ["k_t", "ghi_lag1", "zenith"]
+    rows = tables.features.filter("site_id = 1").select("period_end", *names).toPandas().sort_values("period_end").set_index("period_end")
+    train, replay = rows[rows.index < "2025-09-10"], rows[rows.index >= "2025-11-10"]
+
+    def drift(feature: str, t) -> float:
+        edges = np.unique(np.quantile(train[feature], np.arange(11) / 10))
+        edges[[0, -1]] = -np.inf, np.inf
+        shares = lambda x: np.maximum(np.histogram(x, edges)[0] / len(x), 1e-4)
+        now, before = shares(replay[feature][:t].tail(96)), shares(train[feature])
+        return float(((now - before) * np.log(now / before)).sum())
+
+    first = min(monitorjobs.drift_alert(spark, root).collect(), key=lambda r: r.origin)
+    times = replay.index[(replay.index <= first.origin) & (replay.index >= "2026-02-01")]
+    worst = [max((drift(f, t), f) for f in names) for t in times]
+    hot = [w[0] > 3 for w in worst]
+    assert hot[-2:] == [True, True] and not any(a and b for a, b in zip(hot[:-2], hot[1:-1]))
+    assert np.isclose(first.max_psi, worst[-1][0]) and first.worst_feature == worst[-1][1]
+
+
 def test_scalers_come_from_each_folds_train_rows(spark, root, shared, tables):
     train = tables.features.filter("site_id = 1 and period_end < '2025-09-10'").select("period_end", "air_temp", "ghi_lag1").toPandas().sort_values("period_end")
     folds = {r.fold: r for r in tables.folds.filter("status = 'ok'").collect()}
