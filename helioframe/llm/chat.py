@@ -168,16 +168,13 @@ def _rendered(cfg: Repair) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
 
 
 def format_chats(turns: DataFrame, cfg: Repair = Repair()) -> DataFrame:
-    """Repaired and rendered conversations: ``conv_id``, ``part``, ``cost`` of the whole repair, ``n_turns`` and ``rendered``.
+    """Repaired and rendered conversations: ``conv_id``, ``cost`` of the repair, ``n_turns`` and ``rendered``, one row for each.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A legal
     conversation has at most one system turn, at its start, then user and
     assistant turns in alternation. The repair with the least total cost merges
     turns, gives turns another role, or puts in empty ones; no text is lost.
 
-    A conversation is one row, unless its turn numbers pass ``part_turns``:
-    then it goes on in further parts, to be read one after the other.
-
     - Unknown or null role: any role fits at the cost of a relabel.
     - Null text: an empty turn. Null turn number: such turns come first.
     - Null ``conv_id``: these turns make one conversation, under a null id.
@@ -185,8 +182,9 @@ def format_chats(turns: DataFrame, cfg: Repair = Repair()) -> DataFrame:
       turns with one number stand in the order of role and text.
     - Other columns are ignored. An empty table gives an empty result.
 
-    The costs of a part form a small table of states, so parts are judged apart
-    and only these tables meet for each conversation.
+    Long conversations are judged and rendered in parts of ``part_turns`` turn
+    numbers. The costs of a part form a small table of states, and only these tables
+    meet for each conversation; its texts are joined at the end.
     """
     spark = turns.sparkSession
     ship_package(spark)
@@ -201,7 +199,8 @@ def format_chats(turns: DataFrame, cfg: Repair = Repair()) -> DataFrame:
     states = stage.write(parts.mapInArrow(_states(cfg), "conv_id long, part long, start int, end int, last boolean, cost double"))
     whole = keyed.join(states, ["conv_id", "part"]).repartition("key").sortWithinPartitions(*order)
     made = whole.select("key", "conv_id", "part", "role", "text", "start", "end", "last", "cost").mapInArrow(_rendered(cfg), "conv_id long, part long, cost double, n_turns long, rendered string")
-    return made.withColumn("conv_id", F.when(F.col("conv_id") != none, F.col("conv_id"))).withColumn("part", F.when(F.col("part") != none, F.col("part")))
+    whole = made.groupBy("conv_id").agg(F.first("cost").alias("cost"), F.sum("n_turns").alias("n_turns"), F.sort_array(F.collect_list(F.struct("part", "rendered"))).alias("parts"))
+    return whole.select(F.when(F.col("conv_id") != none, F.col("conv_id")).alias("conv_id"), "cost", "n_turns", F.array_join("parts.rendered", "").alias("rendered"))
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,12 +200,13 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
 
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_cut", i))
     gone = F.coalesce(F.size("_cut"), F.lit(0))
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed", "_cut", "print")]
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    # The columns of docs travel as one, so that their names can't clash with those used here.
     return (
-        docs.select(*columns, own)
+        docs.select(F.struct(*(F.col(c) for c in columns if c != "text")).alias("_row"), "doc_id", "text", own)
         .join(cuts, ["doc_id", "print"], "left")
         .select(
-            *(F.when(gone > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else c for c in columns),
+            *(F.when(gone > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in columns),
             F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines"), gone.cast("long").alias("n_removed"),
         )
     )

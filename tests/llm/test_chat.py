@@ -33,10 +33,9 @@ def test_cost_and_order_of_all_short_conversations(spark):
     rows = [(i, t, r, f"t{t}") for i, c in enumerate(cases) for t, r in enumerate(c)]
     df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     for cfg in (Repair(), Repair(part_turns=2)):
-        found: dict = {}
-        for r in sorted(format_chats(df, cfg).collect(), key=lambda r: (r.conv_id, r.part)):
-            text, _ = found.get(r.conv_id, ("", 0))
-            found[r.conv_id] = text + r.rendered, r.cost
+        rows = format_chats(df, cfg).collect()
+        found = {r.conv_id: (r.rendered, r.cost) for r in rows}
+        assert len(rows) == len(found)
         for i, c in enumerate(cases):
             text, cost = found[i]
             assert cost == cheapest_cost([NAMES.get((r or "").strip().lower(), 3) for r in c]), c
@@ -50,6 +49,12 @@ def test_cost_and_order_of_all_short_conversations(spark):
 def test_odd_rows(spark):
     rows = [(None, 0, "user", "a"), (1, None, "user", "b"), (1, 0, "user", None), (1, 0, "user", None), (2, 5, "tool", "c" * 100_000)]
     df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    got = {r.conv_id: r.rendered for r in format_chats(df).filter("part is not null").collect()}
+    got = {r.conv_id: r.rendered for r in format_chats(df).collect()}
     assert got[None] == "<|im_start|>user\na<|im_end|>\n" and len(got[2]) > 100_000
     assert format_chats(df.limit(0)).count() == 0
+
+
+def test_a_conversation_stays_whole_whatever_its_turn_numbers(spark):
+    df = spark.createDataFrame([(1, t, "user" if t % 2 else "assistant", f"t{t}") for t in (999, 1000, 1001, 5002)], "conv_id long, turn int, role string, text string")
+    row, = format_chats(df).collect()
+    assert row.n_turns == 4 and re.findall(r"t\d+", row.rendered) == ["t999", "t1000", "t1001", "t5002"]

@@ -60,3 +60,10 @@ def test_frequency_does_not_change_what_goes(made):
 def test_shared_lines_go_even_if_the_first_holder_cannot_be_aligned(made):
     docs = made([(1, f"{A}\none\n{A}\n{B}\n{C}"), (2, f"{A}\ntwo"), (3, f"{A}\nthree"), (4, f"{C}\nfour\n{B}")])
     assert texts(remove_shared_lines(docs)) == {1: (f"{A}\none\n{A}\n{B}\n{C}", 0), 2: ("two", 1), 3: ("three", 1), 4: ("four", 2)}
+
+
+def test_columns_of_any_name_are_passed_on(made):
+    docs = made([A, f"{A}\n{B}"]).selectExpr("*", "doc_id _cut", "doc_id _row")
+    got = remove_shared_lines(docs)
+    assert got.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert {(r.doc_id, r.text, r.print, r._cut, r._row) for r in got.collect()} == {(0, A, "x", 0, 0), (1, B, "x", 1, 1)}
