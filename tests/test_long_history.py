@@ -25,14 +25,14 @@ NAMES = [
 
 @pytest.fixture(scope="module")
 def root(tmp_path_factory) -> str:
-    """Site 1 reports from May 2025 to May 2026, with a gap and three days on which its irradiance sensor is stuck, at night too; site 2 is young."""
+    """Site 1 reports from May 2025 to May 2026, with a gap, three days on which a sensor is stuck, at night too, and three of far too high irradiance; site 2 is young."""
     r = np.random.default_rng(11)
     t = pd.date_range("2025-05-01", "2026-05-10", freq="15min", tz="UTC")
     t = t[(t < "2025-12-24") | (t > "2025-12-24T02:00")]
     hour = t.hour + t.minute / 60
     sun = np.clip(np.sin((hour - 6) / 12 * np.pi), 0, None)
     stuck = (t >= "2026-02-01") & (t < "2026-02-04")
-    sky = 0.4 + 0.6 * r.random(len(t))
+    sky = np.where((t >= "2026-03-01") & (t < "2026-03-04"), 6.0, 0.4 + 0.6 * r.random(len(t)))
     rows = pd.DataFrame({
         "site_id": 1, "source_file": "site_1/all.csv", "line_no": np.arange(1, len(t) + 1), "period_end": t.strftime("%Y-%m-%dT%H:%M:%SZ"), "period": "PT15M",
         "ghi": np.where(stuck, 1200.0, 900 * sun * sky), "dni": 700 * sun * sky, "dhi": 150 * sun * sky, "gti": 950 * sun * sky, "air_temp": 10 + 5 * r.random(len(t)),
