@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole corpora with a trained BPE model.
 
-The piece table is joined with the substrings of each distinct word, so a word
-is segmented once however often it occurs.
+The piece table is joined with the substrings of distinct words, so a task
+segments a word once however often it occurs.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.llm.groups import whole_groups
 from helioframe.llm.memory import give_back
 from helioframe.llm.staging import Stage
 from helioframe.llm.wordhash import hash_spans, slices, text_bytes
@@ -51,10 +52,15 @@ class Pieces:
 
 @dataclass(frozen=True)
 class Packing:
-    """Documents travel in packs of about ``pack_bytes``; a run without a space travels in parts of up to ``longest`` bytes, cut between its pieces."""
+    """Documents are encoded in packs of about ``pack_bytes``; a run without a space is taken in parts of up to ``longest`` bytes, cut between its pieces.
+
+    Up to ``frequent`` words that many packs share are segmented beforehand and
+    sent to all tasks, about 20 bytes each. Only speed depends on it.
+    """
 
     pack_bytes: int = 8 << 20
     longest: int = 400
+    frequent: int = 1 << 19
 
 
 def piece_ends(run: str, rank: dict[str, int]) -> list[int]:
@@ -126,35 +132,103 @@ def _units(column: pa.Array, longest: int, rank: dict[str, int]) -> tuple[np.nda
     return data, start, end, np.searchsorted(start, offsets)
 
 
-def _packs(cfg: Packing, pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each pack: its distinct units, and its documents as numbers of units, compressed. Frequent units have low numbers."""
-    order_of = np.unique(-np.array(pieces.score), return_inverse=True)[1].tolist()
-    known = {p.replace(SPACE, " "): order_of[i] for i, p in enumerate(pieces.text) if pieces.normal[i]}
+def _spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The text of each span ``start`` to ``end``."""
+    size = end - start
+    ends = np.concatenate(([0], np.cumsum(size)))
+    flat = data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(pa.string(), len(size), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(flat.tobytes())])
+
+
+@dataclass
+class Pack:
+    """The distinct units of some documents, and the documents as numbers of these units: document ``d`` has ``number[first[d]:first[d + 1]]``."""
+
+    hash: np.ndarray  # ascending
+    count: np.ndarray
+    unit: pa.Array
+    number: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.RecordBatch, longest: int, rank: dict[str, int]) -> Pack:
+        parts = [_units(b.column("text"), longest, rank) for b in slices(texts, "text")]
+        hashes = [hash_spans(*part[:3]) for part in parts]
+        before = np.cumsum([0, *map(len, hashes)])
+        hashed, at, number, count = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+        first = np.concatenate([[0], *(part[3][1:] + low for part, low in zip(parts, before))])
+        mine = [np.flatnonzero((at >= low) & (at < high)) for low, high in zip(before[:-1], before[1:])]
+        found = [_spans(data, start[at[m] - low], end[at[m] - low]) for m, low, (data, start, end, _) in zip(mine, before, parts)]
+        return cls(hashed, count, pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate(mine)))), number, first)
+
+
+def _ranks(pieces: Pieces) -> dict[str, int]:
+    """The order in which pieces merge."""
+    order = np.unique(-np.array(pieces.score), return_inverse=True)[1].tolist()
+    return {p.replace(SPACE, " "): order[i] for i, p in enumerate(pieces.text) if pieces.normal[i]}
+
+
+def _repeated_units(cfg: Packing, pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The units that a pack has more than once."""
+    rank = _ranks(pieces)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for texts in slices(whole, "text", cfg.pack_bytes):
+                pack = Pack.of(texts, cfg.longest, rank)
+                yield pa.RecordBatch.from_arrays([pack.unit.filter(pa.array(pack.count > 1))], ["unit"])
+                del pack
+                give_back()
+
+    return run
+
+
+@dataclass
+class Segmented:
+    """Ids of some units, by ascending hash."""
+
+    hash: np.ndarray
+    ids: pa.ListArray
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash stands, -1 if nowhere."""
+        if not len(self.hash):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hash, hashes), len(self.hash) - 1)
+        return np.where(self.hash[at] == hashes, at, -1)
+
+
+def _to_bytes(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+PACKED = pa.schema([("number", pa.int64()), ("unit", pa.string()), ("docs", pa.binary()), ("known", pa.binary())])
+
+
+def _packs(cfg: Packing, pieces: Pieces, frequent: Segmented) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each pack a row for each unit that is not frequent, then one row with its documents and the ids of its frequent units."""
+    ranks = _ranks(pieces)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for pack in slices(whole, "text", cfg.pack_bytes):
-                parts = [_units(b.column("text"), cfg.longest, known) for b in slices(pack, "text")]
-                hashes = [hash_spans(*part[:3]) for part in parts]
-                _, at, number, count = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
-                order = np.argsort(-count, kind="stable")
-                rank = np.empty_like(order)
-                rank[order] = np.arange(len(order))
-                before = np.cumsum([0, *map(len, hashes)])
-                units = np.empty(len(at), object)
-                for low, high, (data, start, end, _) in zip(before[:-1], before[1:], parts):
-                    mine = np.flatnonzero((at >= low) & (at < high))
-                    raw = data.tobytes()
-                    units[rank[mine]] = [raw[x:y].decode() for x, y in zip(start[at[mine] - low].tolist(), end[at[mine] - low].tolist())]
-                first = np.concatenate([[0], *(part[3][1:] + low for part, low in zip(parts, before))])
-                nulls = np.append(pack.column("text").is_null().to_numpy(zero_copy_only=False), False)
-                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32(), mask=nulls), pa.array(rank[number], pa.int32()))
-                docs = pa.RecordBatch.from_arrays([pack.column("doc_id"), lists], ["doc_id", "units"])
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(docs)
-                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()]), pa.array([units.tolist()], pa.list_(pa.string()))], ["docs", "units"])
-                del parts, hashes, at, number, count, order, rank, units, lists, docs, sink
+            for texts in slices(whole, "text", cfg.pack_bytes):
+                pack = Pack.of(texts, cfg.longest, ranks)
+                at = frequent.find(pack.hash)
+                rare, common = np.flatnonzero(at < 0), np.flatnonzero(at >= 0)
+                place = np.empty(len(at), np.int32)
+                place[np.concatenate((rare, common))] = np.arange(len(at))
+                if len(rare):
+                    none = pa.nulls(len(rare), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rare))), pack.unit.take(pa.array(rare)), none, none], schema=PACKED)
+                nulls = np.append(texts.column("text").is_null().to_numpy(zero_copy_only=False), False)
+                lists = pa.ListArray.from_arrays(pa.array(pack.first, pa.int32(), mask=nulls), pa.array(place[pack.number]))
+                docs = _to_bytes(pa.RecordBatch.from_arrays([texts.column("doc_id"), lists], ["doc_id", "units"]))
+                known = _to_bytes(pa.RecordBatch.from_arrays([frequent.ids.take(pa.array(at[common]))], ["ids"]))
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([None], pa.string()), pa.array([docs]), pa.array([known])], schema=PACKED)
+                del pack, at, rare, common, place, lists, docs, known
                 give_back()
 
     return run
@@ -183,111 +257,126 @@ def merged(size: int, rank: dict[int, int]) -> list[int]:
     return cuts
 
 
-FOUND = "pack long, at binary, size binary, ids binary"
+def lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
+    """Edges of the lattice of each ``unit``: its substrings, up to the longest piece, equi-joined with the piece table.
 
+    ``code`` holds start, end and piece of an edge. Each unit also has one row
+    without a code, the only one that keeps the text; a null unit has that row
+    alone. Other columns are passed on. Rows are neither shuffled nor reordered,
+    so the edges of a unit stay together.
+    """
+    table = units.sparkSession.createDataFrame([(p.replace(SPACE, " "), i) for i, p in enumerate(pieces.text) if pieces.normal[i]], "piece string, id long")
+    others = [c for c in units.columns if c != "unit"]
+    size, start, n = F.coalesce(F.char_length("unit"), F.lit(1)), F.col("start"), F.col("n")
+    starts = units.select("*", F.explode(F.sequence(F.lit(0), F.greatest(size - 2, F.lit(0)))).alias("start"))
+    # Single characters need no join; the first of each unit stands for the unit itself.
+    least, most = F.when(start == 0, 1).otherwise(2), F.least(F.lit(max(map(len, pieces.text))), F.greatest(size - start, F.lit(1)))
+    spans = starts.select("*", F.explode(F.sequence(least, most)).alias("n"))
+    parts = spans.select(
+        *others, F.when(n == 1, F.col("unit")).alias("unit"), ((start * 65537 + n).cast("long") * 2**32).alias("place"), F.when(n > 1, F.col("unit").substr(start + 1, n)).alias("piece")
+    )
+    # The piece table has a fixed size, some hundred kilobytes.
+    edges = parts.join(F.broadcast(table), "piece", "left").filter("id is not null or piece is null")
+    return edges.select(*others, "unit", (F.col("place") + F.col("id")).alias("code"))
 
-def _width(vocabulary: int) -> type:
-    """The narrowest type for ids of a vocabulary; a unit has fewer ids than ``2**16`` at any rate."""
-    return np.uint16 if vocabulary <= 2**16 else np.int32
 
+def _merger(pieces: Pieces) -> Callable[[np.ndarray, pa.Array, pa.Array], pa.ListArray]:
+    """Ids of units, in the order of their numbers, from the edges of their lattices."""
+    rank_of = np.unique(-np.array(pieces.score), return_inverse=True)[1]
+    single = {p.replace(SPACE, " "): [i] for i, p in enumerate(pieces.text) if pieces.normal[i] and len(p) == 1}
 
-def _by_pack(asked: pa.ListArray, ids: pa.ListArray, width: type) -> Iterator[pa.RecordBatch]:
-    """The ids of some units, a row for each pack that asked for any of them."""
-    places = asked.flatten().to_numpy()
-    unit = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
-    order = np.argsort(places, kind="stable")
-    places, ids = places[order], ids.take(pa.array(unit[order]))
-    pack = places >> 25
-    cut = np.concatenate(([0], np.flatnonzero(np.diff(pack)) + 1, [len(pack)])) if len(pack) else np.zeros(1, int)
-    at, size, flat, ends = (places & (2**25 - 1)).astype(np.int32), np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-    spans = list(zip(cut[:-1].tolist(), cut[1:].tolist()))
-    columns = [[at[x:y].tobytes() for x, y in spans], [size[x:y].astype(np.uint16).tobytes() for x, y in spans], [flat[ends[x] : ends[y]].astype(width).tobytes() for x, y in spans]]
-    yield pa.RecordBatch.from_arrays([pa.array(pack[cut[:-1]]), *(pa.array(c, pa.binary()) for c in columns)], ["pack", "at", "size", "ids"])
+    def merge(number: np.ndarray, unit: pa.Array, code: pa.Array) -> pa.ListArray:
+        edge = code.is_valid().to_numpy(zero_copy_only=False)
+        flat, owner, units = code.drop_null().to_numpy(), number[edge], number[~edge]
+        place, piece = flat >> 32, flat & 0xFFFFFFFF
+        places, ids, ranks = place.tolist(), piece.tolist(), rank_of[piece].tolist()
+        low, high = np.searchsorted(owner, units).tolist(), np.searchsorted(owner, units, "right").tolist()
+        found: list[int] = []
+        ends = [0]
+        for text, x, y in zip(unit.drop_null().to_pylist(), low, high):
+            cuts = merged(len(text), dict(zip(places[x:y], ranks[x:y])))
+            named = dict(zip(places[x:y], ids[x:y]))
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if end - start > 1:
+                    found.append(named[(start << 16) + end])
+                else:
+                    found += single.get(text[start]) or [pieces.byte[c] for c in text[start].encode()]
+            ends.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+
+    return merge
 
 
 def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    rank_of = np.unique(-np.array(pieces.score), return_inverse=True)[1]
-    width = _width(len(pieces.text))
-    single = {p.replace(SPACE, " "): [i] for i, p in enumerate(pieces.text) if pieces.normal[i] and len(p) == 1}
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            codes = b.column("codes")
-            flat = codes.flatten().to_numpy()
-            place, piece = flat >> 32, flat & 0xFFFFFFFF
-            places, ids, ranks = place.tolist(), piece.tolist(), rank_of[piece].tolist()
-            bounds = (codes.offsets.to_numpy() - codes.offsets[0].as_py()).tolist()
-            found = []
-            for unit, x, y in zip(b.column("unit").to_pylist(), bounds[:-1], bounds[1:]):
-                cuts = merged(len(unit), dict(zip(places[x:y], ranks[x:y])))
-                named = dict(zip(places[x:y], ids[x:y]))
-                out: list[int] = []
-                for start, end in zip(cuts[:-1], cuts[1:]):
-                    if end - start > 1:
-                        out.append(named[(start << 16) + end])
-                    else:
-                        out += single.get(unit[start]) or [pieces.byte[c] for c in unit[start].encode()]
-                found.append(out)
-            yield from _by_pack(b.column("asked"), pa.array(found, pa.list_(pa.int32())), width)
+        merge = _merger(pieces)
+        for t, _ in whole_groups(batches, "number"):
+            unit = t.column("unit").combine_chunks()
+            ids = merge(t.column("number").to_numpy(), unit, t.column("code").combine_chunks())
+            yield pa.RecordBatch.from_arrays([unit.drop_null(), ids], ["unit", "ids"])
         give_back()
 
     return run
 
 
-def segment(asked: DataFrame, pieces: Pieces) -> DataFrame:
-    """Segment each distinct unit; ``asked`` has ``unit`` and ``place``, the pack that asks and its number there.
-
-    The packs of 256 neighbouring tasks share the work on a unit, so a frequent
-    unit has a bounded list of places however large the corpus is.
-
-    The lattice of a unit is the equi-join of its substrings, up to the longest
-    piece, with the piece table. Its edges are grouped by unit and merged.
-    """
-    spark = asked.sparkSession
-    table = spark.createDataFrame([(p.replace(SPACE, " "), i) for i, p in enumerate(pieces.text) if pieces.normal[i]], "piece string, id long")
-    longest = max(map(len, pieces.text))
-    # Units hardly repeat within a task: plain rows shuffle smaller than partial lists.
-    spread = asked.withColumn("block", F.shiftright("place", 49)).repartition("unit", "block")
-    units = spread.groupBy("unit", "block").agg(F.collect_list("place").alias("asked"))
-    starts = units.select("unit", "block", "asked", F.explode(F.sequence(F.lit(0), F.char_length("unit") - 1)).alias("start"))
-    spans = starts.select("unit", "block", "asked", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("unit") - F.col("start")))).alias("n"))
-    # Single characters need no join; the first of each unit stands for the unit itself.
-    parts = spans.filter("n > 1 or start = 0").select(
-        "unit", "block", F.expr("if(n = 1, asked, null)").alias("asked"), ((F.col("start") * 65537 + F.col("n")).cast("long") * 2**32).alias("place"), F.expr("if(n > 1, substring(unit, start + 1, n), null)").alias("piece")
-    )
-    # The piece table has a fixed size, some hundred kilobytes.
-    edges = parts.join(F.broadcast(table), "piece", "left").filter("id is not null or piece is null")
-    lattice = edges.groupBy("unit", "block").agg(F.collect_list(F.col("place") + F.col("id")).alias("codes"), F.first("asked", ignorenulls=True).alias("asked"))
-    return lattice.mapInArrow(_segmented(pieces), FOUND)
-
-
-def _assembled(width: type) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def frequent_units(texts: DataFrame, pieces: Pieces, cfg: Packing, stage: Stage) -> Segmented:
+    """Up to ``cfg.frequent`` units that the most packs have repeatedly, with their ids."""
+    counts = texts.mapInArrow(_repeated_units(cfg, pieces), "unit string").groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    counts = stage.write(counts.select("unit", F.floor(F.log2("n") * 8).cast("int").alias("level")))
+    least, room = None, cfg.frequent
+    for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):  # some hundred levels at most
+        room -= n
+        if room < 0:
+            break
+        least = level
+    chosen = counts.filter(F.col("level") >= F.lit(least)).select("unit", F.monotonically_increasing_id().alias("number"))
+    found = lattice(chosen, pieces).mapInArrow(_segmented(pieces), "unit string, ids array<int>").toArrow().combine_chunks()
+    stage.drop(counts)
+    data, offsets = text_bytes(pa.chunked_array(found.column("unit").chunks, pa.string()).combine_chunks())
+    hashes = hash_spans(data, offsets[:-1], offsets[1:])
+    order = np.argsort(hashes)
+    ids = pa.chunked_array(found.column("ids").chunks, found.schema.field("ids").type).combine_chunks()
+    return Segmented(hashes[order], ids.take(pa.array(order)).cast(pa.list_(pa.int32())))
+
+
+def _encoded(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Ids of each document of a pack, from those of its distinct units."""
 
+    def documents(docs: pa.RecordBatch, known: pa.ListArray, rare: list[pa.ListArray]) -> Iterator[pa.RecordBatch]:
+        found = pa.concat_arrays([*rare, known])
+        size, ids = found.value_lengths().to_numpy(), found.flatten().to_numpy()
+        ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+        # Some documents at a time, so that work arrays stay small.
+        row = np.concatenate(([0], np.cumsum(docs.column("units").value_lengths().fill_null(0).to_numpy())))
+        low = 0
+        while low < docs.num_rows:
+            high = max(low + 1, int(np.searchsorted(row, row[low] + 200_000, "right")) - 1)
+            units = docs.column("units").slice(low, high - low)
+            asked = units.flatten().to_numpy()
+            n = size[asked].astype(np.int64)
+            till = np.concatenate(([0], np.cumsum(n)))
+            flat = ids[np.repeat(ends[asked] - till[:-1], n) + np.arange(till[-1])]
+            nulls = np.append(units.is_null().to_numpy(zero_copy_only=False), False)
+            bounds = pa.array(till[row[low : high + 1] - row[low]], pa.int32(), mask=nulls)
+            yield pa.RecordBatch.from_arrays([docs.column("doc_id").slice(low, high - low), pa.ListArray.from_arrays(bounds, pa.array(flat))], ["doc_id", "ids"])
+            low = high
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packs in batches:
-            for docs, found in zip(packs.column("docs"), packs.column("found")):
-                b = pa.ipc.open_stream(docs.as_py()).read_next_batch()
-                at, size, ids = (
-                    np.frombuffer(b"".join(found.values.field(k).to_pylist()) if found.is_valid else b"", kind) for k, kind in (("at", np.int32), ("size", np.uint16), ("ids", width))
-                )
-                ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
-                unit = np.argsort(at)
-                # Some documents at a time, so that work arrays stay small.
-                row = np.concatenate(([0], np.cumsum(b.column("units").value_lengths().fill_null(0).to_numpy())))
-                low = 0
-                while low < b.num_rows:
-                    high = max(low + 1, int(np.searchsorted(row, row[low] + 200_000, "right")) - 1)
-                    units = b.column("units").slice(low, high - low)
-                    asked = unit[units.flatten().to_numpy()]
-                    n = size[asked].astype(np.int64)
-                    till = np.concatenate(([0], np.cumsum(n)))
-                    flat = ids[np.repeat(ends[asked] - till[:-1], n) + np.arange(till[-1])]
-                    nulls = np.append(units.is_null().to_numpy(zero_copy_only=False), False)
-                    bounds = pa.array(till[row[low : high + 1] - row[low]], pa.int32(), mask=nulls)
-                    yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(low, high - low), pa.ListArray.from_arrays(bounds, pa.array(flat.astype(np.int32)))], ["doc_id", "ids"])
-                    low = high
-            give_back()
+        merge = _merger(pieces)
+        rare: list[pa.ListArray] = []
+        for t, _ in whole_groups(batches, "number"):
+            docs = t.column("docs").combine_chunks()
+            low = 0
+            for at in [*np.flatnonzero(docs.is_valid().to_numpy(zero_copy_only=False)).tolist(), t.num_rows]:
+                if at > low:
+                    part = t.slice(low, at - low).combine_chunks()
+                    rare.append(merge(part.column("number").to_numpy(), part.column("unit").combine_chunks(), part.column("code").combine_chunks()))
+                if at < t.num_rows:
+                    known = pa.ipc.open_stream(t.column("known")[at].as_py()).read_next_batch().column("ids")
+                    yield from documents(pa.ipc.open_stream(docs[at].as_py()).read_next_batch(), known, rare)
+                    rare = []
+                    give_back()
+                low = at + 1
 
     return run
 
@@ -301,18 +390,19 @@ def encode(docs: DataFrame, pieces: Pieces, cfg: Packing = Packing()) -> DataFra
     Null text: null ids, 0 tokens. Empty text: no ids. Null and repeated
     ``doc_id``: rows are encoded like any other. Other columns are ignored. An
     empty table gives an empty result.
+
+    Neither texts nor rare words are shuffled: a task joins the substrings of its
+    own words with the piece table. Words that many packs share are segmented
+    once for all of them.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    stage = Stage(spark, "pieces")
-    packed = docs.select("doc_id", "text").mapInArrow(_packs(cfg, pieces), "docs binary, units array<string>")
-    packs = stage.write(packed.withColumn("pack", F.monotonically_increasing_id()))
-    # Room for 4 million writing tasks of 65,536 packs with 33 million units each.
-    pack = (F.shiftright("pack", 33) * 2**16 + F.col("pack").bitwiseAND(F.lit(2**16 - 1))).alias("pack")
-    asked = packs.select(pack, F.posexplode("units").alias("at", "unit")).select("unit", (F.col("pack") * 2**25 + F.col("at")).alias("place"))
-    found = segment(asked, pieces).groupBy("pack").agg(F.collect_list(F.struct("at", "size", "ids")).alias("found"))
-    whole = packs.select(pack, "docs").join(found, "pack", "left").select("docs", "found")
-    return whole.mapInArrow(_assembled(_width(len(pieces.text))), "doc_id long, ids array<int>").withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("long"))
+    texts = docs.select("doc_id", "text")
+    frequent = frequent_units(texts, pieces, cfg, Stage(spark, "pieces"))
+    packed = texts.mapInArrow(_packs(cfg, pieces, frequent), "number long, unit string, docs binary, known binary")
+    # The row with the documents closes a pack and has a number of its own.
+    edges = lattice(packed.withColumn("number", F.coalesce("number", F.lit(-1))), pieces)
+    return edges.mapInArrow(_encoded(pieces), "doc_id long, ids array<int>").withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)).cast("long"))
 
 
 def _decoded(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
