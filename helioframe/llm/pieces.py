@@ -60,7 +60,7 @@ class Packing:
 
     pack_bytes: int = 8 << 20
     longest: int = 400
-    frequent: int = 1 << 19
+    frequent: int = 1 << 20
 
 
 def piece_ends(run: str, rank: dict[str, int]) -> list[int]:
@@ -145,7 +145,6 @@ class Pack:
     """The distinct units of some documents, and the documents as numbers of these units: document ``d`` has ``number[first[d]:first[d + 1]]``."""
 
     hash: np.ndarray  # ascending
-    count: np.ndarray
     unit: pa.Array
     number: np.ndarray
     first: np.ndarray
@@ -155,11 +154,11 @@ class Pack:
         parts = [_units(b.column("text"), longest, rank) for b in slices(texts, "text")]
         hashes = [hash_spans(*part[:3]) for part in parts]
         before = np.cumsum([0, *map(len, hashes)])
-        hashed, at, number, count = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+        hashed, at, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         first = np.concatenate([[0], *(part[3][1:] + low for part, low in zip(parts, before))])
         mine = [np.flatnonzero((at >= low) & (at < high)) for low, high in zip(before[:-1], before[1:])]
         found = [_spans(data, start[at[m] - low], end[at[m] - low]) for m, low, (data, start, end, _) in zip(mine, before, parts)]
-        return cls(hashed, count, pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate(mine)))), number, first)
+        return cls(hashed, pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate(mine)))), number, first)
 
 
 def _ranks(pieces: Pieces) -> dict[str, int]:
@@ -168,16 +167,14 @@ def _ranks(pieces: Pieces) -> dict[str, int]:
     return {p.replace(SPACE, " "): order[i] for i, p in enumerate(pieces.text) if pieces.normal[i]}
 
 
-def _repeated_units(cfg: Packing, pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The units that a pack has more than once."""
+def _distinct_units(cfg: Packing, pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The units of each pack."""
     rank = _ranks(pieces)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for texts in slices(whole, "text", cfg.pack_bytes):
-                pack = Pack.of(texts, cfg.longest, rank)
-                yield pa.RecordBatch.from_arrays([pack.unit.filter(pa.array(pack.count > 1))], ["unit"])
-                del pack
+                yield pa.RecordBatch.from_arrays([Pack.of(texts, cfg.longest, rank).unit], ["unit"])
                 give_back()
 
     return run
@@ -234,29 +231,6 @@ def _packs(cfg: Packing, pieces: Pieces, frequent: Segmented) -> Callable[[Itera
     return run
 
 
-FAR = 1 << 40
-
-
-def merged(size: int, rank: dict[int, int]) -> list[int]:
-    """Cuts of a word of ``size`` characters: the neighbours that make the best piece merge first, leftmost on ties.
-
-    ``rank`` has the pieces of the word by place, ``start * 65536 + end``; the best has the lowest rank.
-    """
-    cuts = list(range(size + 1))
-    near = [rank.get((i << 16) + i + 2, FAR) for i in range(size - 1)]
-    while near:
-        low = min(near)
-        if low == FAR:
-            break
-        i = near.index(low)
-        del cuts[i + 1], near[i]
-        if i:
-            near[i - 1] = rank.get((cuts[i - 1] << 16) + cuts[i + 1], FAR)
-        if i < len(near):
-            near[i] = rank.get((cuts[i] << 16) + cuts[i + 2], FAR)
-    return cuts
-
-
 def lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
     """Edges of the lattice of each ``unit``: its substrings, up to the longest piece, equi-joined with the piece table.
 
@@ -265,7 +239,7 @@ def lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
     alone. Other columns are passed on. Rows are neither shuffled nor reordered,
     so the edges of a unit stay together.
     """
-    table = units.sparkSession.createDataFrame([(p.replace(SPACE, " "), i) for i, p in enumerate(pieces.text) if pieces.normal[i]], "piece string, id long")
+    table = units.sparkSession.createDataFrame([(p.replace(SPACE, " "), i) for i, p in enumerate(pieces.text) if pieces.normal[i]], "found string, id long")
     others = [c for c in units.columns if c != "unit"]
     size, start, n = F.coalesce(F.char_length("unit"), F.lit(1)), F.col("start"), F.col("n")
     starts = units.select("*", F.explode(F.sequence(F.lit(0), F.greatest(size - 2, F.lit(0)))).alias("start"))
@@ -275,34 +249,69 @@ def lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
     parts = spans.select(
         *others, F.when(n == 1, F.col("unit")).alias("unit"), ((start * 65537 + n).cast("long") * 2**32).alias("place"), F.when(n > 1, F.col("unit").substr(start + 1, n)).alias("piece")
     )
-    # The piece table has a fixed size, some hundred kilobytes.
-    edges = parts.join(F.broadcast(table), "piece", "left").filter("id is not null or piece is null")
-    return edges.select(*others, "unit", (F.col("place") + F.col("id")).alias("code"))
+    # The piece table has a fixed size, some hundred kilobytes. Spark looks up numbers faster than strings, so hashes are joined and the strings compared after that.
+    named = table.withColumn("key", F.xxhash64("found"))
+    edges = parts.withColumn("key", F.xxhash64("piece")).join(F.broadcast(named), "key", "left").filter("piece is null or piece = found")
+    return edges.select(*others, "unit", F.when(F.col("piece").isNotNull(), F.col("place") + F.col("id")).alias("code"))
 
 
 def _merger(pieces: Pieces) -> Callable[[np.ndarray, pa.Array, pa.Array], pa.ListArray]:
-    """Ids of units, in the order of their numbers, from the edges of their lattices."""
-    rank_of = np.unique(-np.array(pieces.score), return_inverse=True)[1]
-    single = {p.replace(SPACE, " "): [i] for i, p in enumerate(pieces.text) if pieces.normal[i] and len(p) == 1}
+    """Ids of units, in the order of their numbers, from the edges of their lattices.
+
+    In each unit the neighbours that make the best piece merge first, leftmost on
+    ties. All units take a step at a time together, until none has one left.
+    """
+    far = len(pieces.text)
+    rank = np.append(np.unique(-np.array(pieces.score), return_inverse=True)[1], far)  # the last is that of no piece, -1
+    wide = max(map(len, pieces.text)) + 1
+    single = np.full(0x110000, -1, np.int32)
+    for i, p in enumerate(pieces.text):
+        if pieces.normal[i] and len(p) == 1:
+            single[ord(p.replace(SPACE, " "))] = i
+
+    def cuts(first: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and end of all pieces."""
+        begin, who = np.arange(first[-1]), np.repeat(np.arange(len(first) - 1), np.diff(first))
+        end = begin + 1
+        done = [(begin[:0], end[:0])]
+        while len(begin):
+            new = who[1:] != who[:-1]
+            n = end[1:] - begin[:-1]
+            pair = np.full(len(begin), far)
+            pair[:-1] = np.where(new | (n >= wide), far, rank[ids[begin[:-1], np.minimum(n, wide - 1)]])
+            heads = np.concatenate(([0], np.flatnonzero(new) + 1))
+            best, at = np.divmod(np.minimum.reduceat(pair * len(begin) + np.arange(len(begin)), heads), len(begin))
+            merges = best < far
+            at = at[merges]
+            end[at] = end[at + 1]
+            live = np.repeat(merges, np.diff(np.append(heads, len(begin))))
+            done.append((begin[~live], end[~live]))
+            live[at + 1] = False
+            begin, end, who = begin[live], end[live], who[live]
+        begin, end = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(begin)
+        return begin[order], end[order]
 
     def merge(number: np.ndarray, unit: pa.Array, code: pa.Array) -> pa.ListArray:
         edge = code.is_valid().to_numpy(zero_copy_only=False)
-        flat, owner, units = code.drop_null().to_numpy(), number[edge], number[~edge]
-        place, piece = flat >> 32, flat & 0xFFFFFFFF
-        places, ids, ranks = place.tolist(), piece.tolist(), rank_of[piece].tolist()
-        low, high = np.searchsorted(owner, units).tolist(), np.searchsorted(owner, units, "right").tolist()
-        found: list[int] = []
-        ends = [0]
-        for text, x, y in zip(unit.drop_null().to_pylist(), low, high):
-            cuts = merged(len(text), dict(zip(places[x:y], ranks[x:y])))
-            named = dict(zip(places[x:y], ids[x:y]))
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                if end - start > 1:
-                    found.append(named[(start << 16) + end])
-                else:
-                    found += single.get(text[start]) or [pieces.byte[c] for c in text[start].encode()]
-            ends.append(len(found))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+        units, flat = unit.drop_null(), code.drop_null().to_numpy()
+        letters = np.frombuffer("".join(units.to_pylist()).encode("utf-32-le"), np.uint32)
+        first = np.concatenate(([0], np.cumsum(pc.utf8_length(units).to_numpy(), dtype=np.int64)))
+        ids = np.full((len(letters), wide), -1, np.int32)
+        start, n = flat >> 48, (flat >> 32 & 0xFFFF) - (flat >> 48)
+        ids[first[np.searchsorted(number[~edge], number[edge])] + start, n] = flat & 0xFFFFFFFF
+        begin, end = cuts(first, ids)
+        found = np.where(end - begin > 1, ids[begin, np.minimum(end - begin, wide - 1)], single[letters[begin]])
+        # Characters without a piece become the pieces of their bytes.
+        lacking = np.flatnonzero(found < 0)
+        raw = [chr(c).encode() for c in letters[begin[lacking]].tolist()]
+        size = np.ones(len(found), np.int64)
+        size[lacking] = [len(x) for x in raw]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        out = np.repeat(found, size)
+        for at, letter in zip(ends[lacking].tolist(), raw):
+            out[at : at + len(letter)] = [pieces.byte[b] for b in letter]
+        return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(begin, first)], pa.int32()), pa.array(out, pa.int32()))
 
     return merge
 
@@ -310,7 +319,7 @@ def _merger(pieces: Pieces) -> Callable[[np.ndarray, pa.Array, pa.Array], pa.Lis
 def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merge = _merger(pieces)
-        for t, _ in whole_groups(batches, "number"):
+        for t, _ in whole_groups(batches, "number", 1 << 16):
             unit = t.column("unit").combine_chunks()
             ids = merge(t.column("number").to_numpy(), unit, t.column("code").combine_chunks())
             yield pa.RecordBatch.from_arrays([unit.drop_null(), ids], ["unit", "ids"])
@@ -320,8 +329,8 @@ def _segmented(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
 
 
 def frequent_units(texts: DataFrame, pieces: Pieces, cfg: Packing, stage: Stage) -> Segmented:
-    """Up to ``cfg.frequent`` units that the most packs have repeatedly, with their ids."""
-    counts = texts.mapInArrow(_repeated_units(cfg, pieces), "unit string").groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    """Up to ``cfg.frequent`` units that the most packs have, with their ids."""
+    counts = texts.mapInArrow(_distinct_units(cfg, pieces), "unit string").groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     counts = stage.write(counts.select("unit", F.floor(F.log2("n") * 8).cast("int").alias("level")))
     least, room = None, cfg.frequent
     for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):  # some hundred levels at most
@@ -364,7 +373,7 @@ def _encoded(pieces: Pieces) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merge = _merger(pieces)
         rare: list[pa.ListArray] = []
-        for t, _ in whole_groups(batches, "number"):
+        for t, _ in whole_groups(batches, "number", 1 << 16):
             docs = t.column("docs").combine_chunks()
             low = 0
             for at in [*np.flatnonzero(docs.is_valid().to_numpy(zero_copy_only=False)).tolist(), t.num_rows]:
