@@ -126,8 +126,8 @@ def _states(cfg: Repair) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _rendered(cfg: Repair) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    cost = steps(cfg)
+def _renderer(cfg: Repair) -> Callable[[list[str | None], list[int], int, bool], tuple[str, int]]:
+    """Renders turns in their new roles, after a state; gives the text and how many turns it has."""
     heads = [cfg.head.format(role=r) for r in ROLES]
 
     def render(texts: list[str | None], now: list[int], state: int, last: bool) -> tuple[str, int]:
@@ -146,6 +146,25 @@ def _rendered(cfg: Repair) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
             out += ["" if new else "\n", text or ""]
         return "".join(out) + (cfg.tail if last else ""), turns
 
+    return render
+
+
+def _lone_turns(cfg: Repair) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each row as a conversation of one turn."""
+    first, render = steps(cfg)[:, START], _renderer(cfg)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            roles = _role_numbers(b.column("role"))
+            made = [render([text], [role], START, True) for text, role in zip(b.column("text").to_pylist(), first.argmin(1)[roles].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(made), pa.int64()), pa.array(first.min(1)[roles]), pa.array([n for _, n in made], pa.int64()), pa.array([x for x, _ in made], pa.string())], ["conv_id", "cost", "n_turns", "rendered"])
+
+    return run
+
+
+def _rendered(cfg: Repair) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    cost, render = steps(cfg), _renderer(cfg)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t, bounds in whole_groups(batches, "key"):
             t = t.combine_chunks()
@@ -177,7 +196,8 @@ def format_chats(turns: DataFrame, cfg: Repair = Repair()) -> DataFrame:
 
     - Unknown or null role: any role fits at the cost of a relabel.
     - Null text: an empty turn. Null turn number: such turns come first.
-    - Null ``conv_id``: these turns make one conversation, under a null id.
+    - Null ``conv_id``: nothing says which turns belong together, so each is a
+      conversation of its own, under a null id.
     - Repeated rows: turns of their own, merged where a legal order asks it;
       turns with one number stand in the order of role and text.
     - Other columns are ignored. An empty table gives an empty result.
@@ -190,7 +210,8 @@ def format_chats(turns: DataFrame, cfg: Repair = Repair()) -> DataFrame:
     ship_package(spark)
     stage = Stage(spark, "chat")
     none = F.lit(-(2**63))
-    base = turns.select(F.coalesce(F.col("conv_id").cast("long"), none).alias("conv_id"), F.coalesce(F.floor(F.col("turn") / cfg.part_turns), none).cast("long").alias("part"), F.col("turn").cast("long").alias("turn"), "role", "text")
+    lone = turns.filter("conv_id is null").select("role", "text").mapInArrow(_lone_turns(cfg), "conv_id long, cost double, n_turns long, rendered string")
+    base = turns.filter("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.floor(F.col("turn") / cfg.part_turns), none).cast("long").alias("part"), F.col("turn").cast("long").alias("turn"), "role", "text")
     keyed = base.withColumn("key", F.xxhash64("conv_id", "part"))
     order = ["key", "conv_id", "part", "turn", "role", "text"]
     sorted_roles = keyed.select("key", "conv_id", "part", "turn", "role", F.xxhash64("text").alias("text")).repartition("key").sortWithinPartitions("key", "conv_id", "part", "turn", "role")
@@ -200,7 +221,7 @@ def format_chats(turns: DataFrame, cfg: Repair = Repair()) -> DataFrame:
     whole = keyed.join(states, ["conv_id", "part"]).repartition("key").sortWithinPartitions(*order)
     made = whole.select("key", "conv_id", "part", "role", "text", "start", "end", "last", "cost").mapInArrow(_rendered(cfg), "conv_id long, part long, cost double, n_turns long, rendered string")
     whole = made.groupBy("conv_id").agg(F.first("cost").alias("cost"), F.sum("n_turns").alias("n_turns"), F.sort_array(F.collect_list(F.struct("part", "rendered"))).alias("parts"))
-    return whole.select(F.when(F.col("conv_id") != none, F.col("conv_id")).alias("conv_id"), "cost", "n_turns", F.array_join("parts.rendered", "").alias("rendered"))
+    return whole.select("conv_id", "cost", "n_turns", F.array_join("parts.rendered", "").alias("rendered")).union(lone)
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:

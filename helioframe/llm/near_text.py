@@ -196,7 +196,8 @@ def near_duplicates(docs: DataFrame, cfg: NearDedup = NearDedup()) -> DataFrame:
     - Null or blank text: no shingles, linked with nothing.
     - Null id: such a row counts its shingles, links with nothing, has a null
       component and is kept.
-    - Repeated rows: rows under one id share its component; all are kept or none.
+    - Repeated ids: each row is judged by its own text, so of two different
+      texts under one id one can be kept and the other not.
     - An empty table gives an empty result.
 
     Equal shingle sets are first reduced to the smallest id, so copies cost

@@ -58,3 +58,14 @@ def test_a_conversation_stays_whole_whatever_its_turn_numbers(spark):
     df = spark.createDataFrame([(1, t, "user" if t % 2 else "assistant", f"t{t}") for t in (999, 1000, 1001, 5002)], "conv_id long, turn int, role string, text string")
     row, = format_chats(df).collect()
     assert row.n_turns == 4 and re.findall(r"t\d+", row.rendered) == ["t999", "t1000", "t1001", "t5002"]
+
+
+def test_turns_without_an_id_are_conversations_of_their_own(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 1, "tool", None), (3, 0, "user", "c")]
+    made = format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    turn = "<|im_start|>{}\n{}<|im_end|>\n".format
+    relabel = Repair().relabel
+    assert sorted((r.conv_id or 0, r.cost, r.rendered) for r in made) == [
+        (0, 0.0, turn("user", "a")), (0, relabel, turn("system", "")), (0, relabel, turn("system", "b")), (3, 0.0, turn("user", "c"))
+    ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from corpus_pipeline import keep_one_of_each
 from helioframe.llm.near_text import NearDedup, near_duplicates
 
 from .conftest import ODD
@@ -63,3 +64,9 @@ def test_null_and_repeated_ids(made, prose):
 
 def test_empty_table(made):
     assert near_duplicates(made([(1, "x")]).limit(0)).count() == 0
+
+
+def test_a_text_of_its_own_stays_though_its_id_repeats(spark, made, prose):
+    docs = made([(2, prose(60, 1)), (4, prose(60, 1)), (4, prose(60, 2)), (5, prose(60, 1))])
+    assert sorted((r.doc_id, r.kept) for r in near_duplicates(docs).collect()) == [(2, True), (4, False), (4, True), (5, False)]
+    assert sorted(r.doc_id for r in keep_one_of_each(spark, docs, "").collect()) == [2, 4, 4]
