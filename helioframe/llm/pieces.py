@@ -58,7 +58,7 @@ class Packing:
     sent to all tasks, about 20 bytes each. Only speed depends on it.
     """
 
-    pack_bytes: int = 8 << 20
+    pack_bytes: int = 4 << 20
     longest: int = 400
     frequent: int = 1 << 20
 
