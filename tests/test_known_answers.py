@@ -275,6 +275,21 @@ def test_a_tree_takes_the_best_split_of_each_node():
     assert tree(x).tolist() == y.tolist()
 
 
+def test_one_weight_sums_gradients_and_rows_exactly():
+    import numpy as np
+
+    from helioframe.operators import trees
+
+    g, used = np.array([0.5, -3.0, 7.25, 100.0, -0.125]), np.array([True, True, True, False, True])
+    weight, size, unit = trees.packed(g, used)
+    high = np.floor(weight.sum() / size)
+    assert (high * unit, weight.sum() - high * size) == (4.625, 4)
+    # Rows that are not used run down the tree without changing it.
+    x = np.array([[0, 0, 1, 1, 1]], dtype="uint8")
+    tree, leaf_of = trees.grow_on(x, g, used, np.arange(1), trees.TreeConfig(bins=2, l2=0.0, depth=1))
+    assert tree.leaf[leaf_of].tolist() == [1.25, 1.25, -3.5625, -3.5625, -3.5625]
+
+
 def test_alert_notices_per_firing_episode(spark):
     fired = spark.createDataFrame([(1, t) for t in grid(3)] + [(1, T0 + timedelta(hours=5))], "site_id long, origin timestamp")
     episodes = monitoring.firing_episodes(fired, "SolarDriftHigh")
