@@ -73,3 +73,9 @@ def test_clean_rows_win_and_later_lines_replace_earlier_ones(spark, exports):
     again = csv_exports.extended_series(once.select(*CLEAN_COLUMNS), parsed)
     assert again.select(*CLEAN_COLUMNS).exceptAll(once.select(*CLEAN_COLUMNS)).count() == 0 and again.count() == 2
     assert csv_exports.extended_series(clean, parsed.limit(0)).drop("from_csv").collect() == clean.collect()
+
+
+def test_lines_of_a_small_table_are_split_by_many_tasks(exports):
+    files, lines = exports
+    parsed = csv_exports.parsed_lines(files, lines.coalesce(1))
+    assert parsed.rdd.getNumPartitions() > 1
