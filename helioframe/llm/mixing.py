@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from helioframe.llm.staging import Stage
 from helioframe.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,6 +72,51 @@ def curriculum_time(done: Column, slope: Column) -> Column:
     return 2 * done / (start + F.sqrt(start * start + 4 * slope * done))
 
 
+NEW = ("size", "source_size", "target", "taken", "positions")
+
+
+def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id``, ``source`` and the words of the whole text as ``size``, with other columns as one ``_row``, so that their names can't clash with those used here."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select(F.struct(*carried).alias("_row"), "doc_id", "source", size.alias("size"))
+
+
+def _planned(rows: DataFrame, sizes: DataFrame, cfg: Mix) -> DataFrame:
+    """``rows`` as made by ``_sized`` with their place in the mix; all sums come from ``sizes``, the same rows without texts."""
+    targets = source_targets(sizes, cfg)
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / cfg.bucket_rows)).cast("long")
+
+    def keyed(df: DataFrame) -> DataFrame:
+        placed = df.withColumn("_draw", F.xxhash64(F.lit(11), "doc_id", "size")).withColumnRenamed("source", "_source")
+        # Sources are few, so their table goes to the texts and not the texts to it.
+        placed = placed.join(F.broadcast(targets), F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
+        # Numbers stand for the sources here, so that a null source needs no special join.
+        return placed.withColumns({"_bucket": F.floor(F.shiftrightunsigned("_draw", 11) / F.lit(2.0**53) * buckets), "_key": F.xxhash64(F.col("source").isNull(), "source")})
+
+    def starts(keys: list[str], order_by: list[str]) -> Column:
+        rows_before = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("size").over(rows_before), F.lit(0))
+
+    before = keyed(sizes).groupBy("_key", "_bucket").agg(F.sum("size").alias("size")).select("_key", "_bucket", starts(["_key"], ["_bucket"]).alias("_before"))
+    middle = F.col("_before") + starts(["_key", "_bucket"], ["_draw", "doc_id", "size"]) + F.col("size") / 2
+    passes = F.array(*(F.lit(k) for k in range(math.ceil(cfg.most))))
+    reads = F.transform(passes, lambda k: F.col("_middle") + k * F.col("source_size"))
+    times = F.transform(F.filter(reads, lambda x: (x < F.col("target")) & (F.col("size") > 0)), lambda x: curriculum_time(x / F.col("target"), F.col("slope")))
+    return (
+        keyed(rows)
+        .join(before, ["_key", "_bucket"])
+        .withColumn("_middle", middle)
+        .withColumn("positions", times)
+        .withColumn("taken", F.size("positions") * F.col("size"))
+        .select("_row", "doc_id", *NEW)
+    )
+
+
+def _plan(docs: DataFrame, columns: Sequence[str], cfg: Mix) -> DataFrame:
+    rows = _sized(docs, *(F.col(c) for c in columns))
+    return _planned(rows, Stage(docs.sparkSession, "mix").write(rows.drop("_row")), cfg)
+
+
 def plan_mix(docs: DataFrame, cfg: Mix = Mix()) -> DataFrame:
     """``docs`` with its place in the mix: ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
@@ -86,43 +132,47 @@ def plan_mix(docs: DataFrame, cfg: Mix = Mix()) -> DataFrame:
     ``docs`` with one of the new names are replaced.
 
     Running sums go over buckets of about ``bucket_rows`` rows and then inside
-    each, so no task gets a whole source.
+    each, so no task gets a whole source. Sizes are written to shared storage
+    first, so the sums don't read the texts again.
     """
-    new = ("size", "source_size", "target", "taken", "positions")
-    # The columns of docs travel as one, so that their names can't clash with those used here.
-    base = docs.select(F.struct(*(F.col(c) for c in docs.columns if c not in new)).alias("_row"), "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    order = base.withColumn("_draw", F.xxhash64(F.lit(11), "doc_id", "size"))
-    targets = source_targets(base, cfg)
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / cfg.bucket_rows)).cast("long")
-    placed = order.withColumnRenamed("source", "_source").join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
-    placed = placed.withColumn("_bucket", F.floor(F.shiftrightunsigned("_draw", 11) / F.lit(2.0**53) * buckets))
+    others = [c for c in docs.columns if c not in NEW]
+    return _plan(docs, others, cfg).select(*(F.col("_row")[c].alias(c) for c in others), *NEW)
 
-    def starts(keys: list[str], order_by: list[str]) -> Column:
-        rows = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("size").over(rows), F.lit(0))
 
-    # Numbers stand for the sources here, so that a null source needs no special join.
-    keyed = placed.withColumn("_key", F.xxhash64(F.col("source").isNull(), "source"))
-    before = keyed.groupBy("_key", "_bucket").agg(F.sum("size").alias("size")).select("_key", "_bucket", starts(["_key"], ["_bucket"]).alias("_before"))
-    middle = F.col("_before") + starts(["_key", "_bucket"], ["_draw", "doc_id", "size"]) + F.col("size") / 2
-    passes = F.array(*(F.lit(k) for k in range(math.ceil(cfg.most))))
-    reads = F.transform(passes, lambda k: F.col("_middle") + k * F.col("source_size"))
-    times = F.transform(F.filter(reads, lambda x: (x < F.col("target")) & (F.col("size") > 0)), lambda x: curriculum_time(x / F.col("target"), F.col("slope")))
-    return (
-        keyed.join(before, ["_key", "_bucket"])
-        .withColumn("_middle", middle)
-        .withColumn("positions", times)
-        .withColumn("taken", F.size("positions") * F.col("size"))
-        .select(*(F.col("_row")[c].alias(c) for c in docs.columns if c not in new), *new)
-    )
+def in_training_order(planned: DataFrame) -> DataFrame:
+    """A row for each time that a row of ``planned`` is read, range-sorted by that time."""
+    return planned.withColumn("_time", F.explode("positions")).orderBy("_time", "doc_id")
 
 
 def mixed(docs: DataFrame, cfg: Mix = Mix()) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each time that a document is read, in training order."""
-    reads = plan_mix(docs, cfg).withColumn("_time", F.explode("positions"))
-    return reads.orderBy("_time", "doc_id").select(*docs.columns)
+    return in_training_order(_plan(docs, docs.columns, cfg)).select("_row.*")
+
+
+def mix_places(docs: DataFrame, cfg: Mix = Mix()) -> DataFrame:
+    """What the mix reads of each row of ``docs``, and where in the training order.
+
+    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``,
+    ``positions`` as in ``plan_mix`` and ``places``, the numbers of the row's reads in
+    the mix, from 0 on. The mix is sorted like ``mixed``, with numbers in place of
+    texts, and ``taken`` adds up what is read there.
+    """
+    stage = Stage(docs.sparkSession, "mix")
+    # Ids may repeat, so each row gets a number of its own, which the written table keeps.
+    sizes = stage.write(_sized(docs).select("doc_id", "source", "size", F.monotonically_increasing_id().alias("_n")))
+    plan = stage.write(_planned(sizes.select(F.struct("_n").alias("_row"), "doc_id", "source", "size"), sizes, cfg).select("_row._n", "doc_id", *NEW))
+    # These ids hold the number of the sorted partition and, in the low 33 bits, that of the row in it.
+    mix = stage.write(in_training_order(plan).select("_n", "size", F.monotonically_increasing_id().alias("_at")))
+    part = F.shiftright("_at", 33).alias("_part")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = mix.groupBy(part).agg(F.count(F.lit(1)).alias("_rows")).select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
+    numbered = mix.select("_n", "size", part, F.col("_at").bitwiseAND(F.lit(2**33 - 1)).alias("_at")).join(F.broadcast(parts), "_part")
+    reads = numbered.groupBy("_n").agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list(F.col("_first") + F.col("_at"))).alias("places"))
+    return plan.drop("taken").join(reads, "_n", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "positions", F.coalesce("places", F.array().cast("array<long>")).alias("places")
+    )
 
 
 def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix reads each of ``documents``, and when."""
-    return plan_mix(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return mix_places(read_table(spark, folder, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from helioframe.llm.mixing import mixed, plan_mix
+from helioframe.llm.mixing import mix_places, mixed, plan_mix
 
 from .conftest import ODD
 
@@ -60,3 +60,19 @@ def test_columns_of_any_name_are_passed_on(made, prose):
     docs = made([prose(9, i) for i in range(20)]).selectExpr("*", "doc_id n", "doc_id slope", "doc_id _key", "doc_id _bucket", "doc_id _draw")
     rows = plan_mix(docs).collect()
     assert len(rows) == 20 and all(r.doc_id == r.n == r.slope == r._key == r._bucket == r._draw for r in rows)
+
+
+def test_places_are_those_of_the_sorted_mix(made, prose):
+    docs = made([*((i, prose(5 + i % 20, i)) for i in range(400)), (7, "again"), (None, "no id"), (500, None)], sources=["a", "b", None])
+    rows = mix_places(docs).collect()
+    order = [r.doc_id for r in mixed(docs).collect()]
+    assert len(rows) == 403
+    assert sorted(p for r in rows for p in r.places) == list(range(len(order)))
+    assert all(order[p] == r.doc_id for r in rows for p in r.places)
+    assert all(r.taken == r.size * len(r.places) and len(r.places) == len(r.positions) for r in rows)
+    assert mix_places(docs.limit(0)).count() == 0
+
+
+def test_the_mix_keeps_columns_of_any_name(made):
+    docs = made([(1, "a b c"), (2, "d e")])
+    assert {(r["size"], r["print"]) for r in mixed(docs).collect()} == {("y", "x")}
