@@ -1,4 +1,4 @@
-"""Main text of web pages: structure first, then the difference to the page with the nearest URL."""
+"""Main text of web pages: what sets a page apart from the one with the nearest URL, made whole by the structure around it."""
 
 from __future__ import annotations
 
@@ -60,8 +60,8 @@ def _is_aside(tag: str, in_article: bool) -> bool:
     return False
 
 
-def blocks(page: str) -> tuple[list[str], list[bool]]:
-    """Text blocks of a page outside its frame, and which of them stand in an article or main element.
+def blocks(page: str) -> tuple[list[str], list[int]]:
+    """Text blocks of a page outside its frame, and in which of its article or main elements each stands, counted from 1; 0 is outside of them.
 
     The frame is what elements or their names mark as menu, header, footer,
     sidebar, notice, advert, form or comments. A header inside an article is
@@ -69,11 +69,11 @@ def blocks(page: str) -> tuple[list[str], list[bool]]:
     that stands in a code listing. Elements that are never closed end with those around them.
     """
     texts: list[str] = []
-    inner: list[bool] = []
+    inner: list[int] = []
     words: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, hidden, in an article
-    hidden = main = False
-    at = listing = 0
+    open_tags: list[tuple[str, bool, int]] = []  # name, hidden, number of the article
+    hidden = False
+    main = articles = at = listing = 0
 
     def flush() -> None:
         text = SPACES.sub(" ", html.unescape("".join(words))).strip()
@@ -100,15 +100,17 @@ def blocks(page: str) -> tuple[list[str], list[bool]]:
             # A stray end tag inside a frame does not close what stands around that frame.
             if k >= 0 and (name not in INLINE and name != "p" or k == len(open_tags) - 1):
                 del open_tags[k:]
-                hidden, main = open_tags[-1][1:] if open_tags else (False, False)
+                hidden, main = open_tags[-1][1:] if open_tags else (False, 0)
         else:
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()
-                hidden, main = open_tags[-1][1:] if open_tags else (False, False)
-            away = name in FRAME or name == "header" and not main or "=" in m[4] and name not in ("body", "article", "main") and not (main and listing) and _is_aside(m[4], main)
+                hidden, main = open_tags[-1][1:] if open_tags else (False, 0)
+            away = name in FRAME or name == "header" and not main or "=" in m[4] and name not in ("body", "article", "main") and not (main and listing) and _is_aside(m[4], main > 0)
             if away and not hidden or name in MAIN and not main:
                 flush()
-            hidden, main = hidden or away, main or name in MAIN
+            if name in MAIN and not main:
+                main = articles = articles + 1
+            hidden = hidden or away
             open_tags.append((name, hidden, main))
     if not hidden:
         words.append(page[at:])
@@ -134,28 +136,41 @@ def common_lines(a: list[str], b: list[str]) -> np.ndarray:
         return kept
     number = {line: k for k, line in enumerate(there)}
     other = np.array([number[line] for line in y])
-    # Row by row: best length with the first lines of x and each prefix of y.
-    best = np.zeros((len(where) + 1, len(y) + 1), np.int32)
-    for r, i in enumerate(where):
-        best[r + 1, 1:] = np.maximum(best[r, 1:], np.where(other == number[x[i]], best[r, :-1] + 1, 0))
-        np.maximum.accumulate(best[r + 1], out=best[r + 1])
-    r, c = len(where), len(y)
-    while r and c:
-        if best[r, c] == best[r - 1, c]:
+    # Row by row: best length with the first lines of x and each prefix of y. Only where it stays the same is kept, in bits.
+    best = np.zeros(len(y) + 1, np.int32)
+    as_above, as_left = [], []
+    for i in where:
+        now = best.copy()
+        now[1:] = np.maximum(best[1:], np.where(other == number[x[i]], best[:-1] + 1, 0))
+        np.maximum.accumulate(now, out=now)
+        as_above.append(np.packbits(now[1:] == best[1:]))
+        as_left.append(np.packbits(now[1:] == now[:-1]))
+        best = now
+    r, c = len(where) - 1, len(y) - 1
+    while r >= 0 and c >= 0:
+        if as_above[r][c >> 3] << (c & 7) & 128:
             r -= 1
-        elif best[r, c] == best[r, c - 1]:
+        elif as_left[r][c >> 3] << (c & 7) & 128:
             c -= 1
         else:
-            r, c = r - 1, c - 1
             kept[low + where[r]] = True
+            r, c = r - 1, c - 1
     return kept
 
 
+PARSED = pa.schema([
+    ("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("path", pa.string()),
+    ("lines", pa.list_(pa.string())), ("article", pa.list_(pa.int32())), ("alike", pa.int32()), ("shared", pa.list_(pa.bool_())),
+])
+PAGE = "page_id long, url string, host string, path string, lines array<string>, article array<int>, alike int, shared array<boolean>"
+
+
 def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         found = [blocks(x or "") for x in b.column("html").to_pylist()]
-        lines, inner = pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([x for _, x in found], pa.list_(pa.bool_()))
-        yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("page_id", "url", "host", "path")), lines, inner], ["page_id", "url", "host", "path", "lines", "inner"])
+        lines, article = pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([x for _, x in found], pa.list_(pa.int32()))
+        none = pa.array([-1] * len(found), pa.int32()), pa.nulls(len(found), pa.list_(pa.bool_()))
+        yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("page_id", "url", "host", "path")), lines, article, *none], schema=PARSED)
 
 
 def _alike(a: str, b: str) -> int:
@@ -167,63 +182,54 @@ def _alike(a: str, b: str) -> int:
     return n
 
 
-def _without_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of pages sorted by host and path. A page is compared with the nearer of its two neighbours on the same host."""
+def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages sorted by host and path, with the lines that each shares with the path before it on its host.
 
-    def text_of(page: dict, near: list[dict]) -> str:
-        lines, inner = page["lines"] or [], page["inner"] or []
-        if any(inner):
-            return "\n".join(x for x, ok in zip(lines, inner) if ok)
-        near = [n for n in near if n["host"] == page["host"] and n["path"] != page["path"]]
-        if not near or not lines:
-            return "\n".join(lines)
-        other = max(near, key=lambda n: _alike(n["path"] or "", page["path"] or ""))
-        shared = common_lines(lines, other["lines"] or [])
+    ``alike`` tells how near that path is; a nearer one found earlier stays.
+    Pages with one path are the same page, and its first row stands for it.
+    """
+    before = now = None
+    for b in batches:
+        for k in range(0, b.num_rows, 256):
+            part = b.slice(k, 256)
+            alike, shared = part.column("alike").to_pylist(), part.column("shared").to_pylist()
+            for i, page in enumerate(part.select(["host", "path", "lines"]).to_pylist()):
+                if now is None or (page["host"], page["path"]) != (now["host"], now["path"]):
+                    before, now = now, page
+                if before and before["host"] == page["host"] and (near := _alike(before["path"], page["path"])) > alike[i]:
+                    alike[i], shared[i] = near, common_lines(page["lines"], before["lines"]).tolist()
+            yield pa.RecordBatch.from_arrays([*part.columns[:6], pa.array(alike, pa.int32()), pa.array(shared, pa.list_(pa.bool_()))], schema=PARSED)
+
+
+def own_text(lines: list[str], article: list[int], shared: list[bool]) -> str:
+    """The lines that a page does not share, or the whole articles that have such lines. If none has, the page is a copy and keeps them all."""
+    if not any(article):
         return "\n".join(x for x, gone in zip(lines, shared) if not gone)
+    own = {a for a, gone in zip(article, shared) if a and not gone} or set(article) - {0}
+    return "\n".join(x for x, a in zip(lines, article) if a in own)
 
-    def rows() -> Iterator[dict]:
-        for b in batches:
-            for k in range(0, b.num_rows, 256):
-                yield from b.slice(k, 256).to_pylist()
-
-    def done(out: list[tuple]) -> pa.RecordBatch:
-        ids, urls, texts = zip(*out)
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    # Pages with one path are the same page; the neighbours are those before and after all of them.
-    before, group, out = [], [], []
 
-    def settle(after: list[dict]) -> None:
-        out.extend((p["page_id"], p["url"], text_of(p, before + after)) for p in group)
-
-    for page in rows():
-        if group and (page["host"], page["path"]) == (group[0]["host"], group[0]["path"]):
-            if any(page["inner"] or []):
-                out.append((page["page_id"], page["url"], text_of(page, [])))
-            else:
-                group.append(page)
-            continue
-        settle([page])
-        before, group = group[:1], [page]
-        if len(out) >= 1000:
-            yield done(out)
-            out = []
-    settle([])
-    if out:
-        yield done(out)
+def _own_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in _compared(batches):
+        rows = zip(*(b.column(c).to_pylist() for c in ("lines", "article", "shared")))
+        texts = [own_text(lines, article, shared or [False] * len(lines)) for lines, article, shared in rows]
+        yield pa.RecordBatch.from_arrays([b.column("page_id"), b.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Main text of each page: ``page_id``, ``url``, ``text`` and ``n_chars``, one row for each row of ``pages``.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``. A page with an article or
-    main element gives the text in it. Of any other page the blocks outside its
-    frame count, less the lines that it shares, in order, with the page on the
-    same host whose URL path is nearest; a page alone on its host loses none.
+    ``pages`` has ``page_id``, ``url`` and ``html``. The blocks of each page outside
+    its frame are compared, in order, with those of the page on the same host
+    whose URL path is nearest. What they don't share is the page's own. An article
+    or main element with lines of its own is given whole, since articles of one
+    host may have lines in common; one that the other page has too, such as a
+    teaser, goes. Without such elements the page's own lines are the text. A page
+    alone on its host loses nothing.
 
     White space inside a block becomes one space, and blocks are joined by a
-    line feed. Null or empty html: an empty text. Null url: pages without one
-    are compared with each other. Repeated rows: the same page, never compared
+    line feed. Null or empty html: an empty text. Null url: such a page is
+    compared with none. Repeated rows: the same page, never compared
     with itself. Other columns are ignored. An empty table gives an empty
     result.
 
@@ -234,9 +240,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     site = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:www\.)?([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     placed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce(site, F.lit("")).alias("host"), F.coalesce(F.regexp_replace(path, r"(\.html?|/)$", ""), F.lit("")).alias("path"), "html")
-    parsed = placed.mapInArrow(_parsed, "page_id long, url string, host string, path string, lines array<string>, inner array<boolean>")
-    near = parsed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return near.mapInArrow(_without_shared, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    near = placed.mapInArrow(_parsed, PAGE).repartitionByRange("host", "path", "page_id")
+    # Once up and once down the same partitions, so each page meets both neighbours and only two pages are held at a time.
+    upwards = near.sortWithinPartitions("host", "path", "page_id").mapInArrow(_compared, PAGE)
+    both = upwards.sortWithinPartitions(F.desc("host"), F.desc("path"), "page_id")
+    return both.mapInArrow(_own_texts, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from helioframe.llm.html_text import blocks, common_lines, main_text
 
 
@@ -47,3 +49,27 @@ def test_classes_of_sections_and_code_listings_keep_their_text():
     page = """<article><pre><code>x = 1 <span class="hljs-comment"># one</span> <span class="token comment"># two</span></code></pre>
     <section class="sec discussion"><p>We discuss.</p></section><p class="no-comments-yet">Text</p><div class="box comments">x</div></article>"""
     assert blocks(page)[0] == ["x = 1 # one # two", "We discuss.", "Text"]
+
+
+def test_articles_that_the_nearest_page_has_too_are_teasers(spark):
+    teaser = "<article><h2>Most read</h2><p>Ten tips</p></article>"
+    page = "<article><h1>{0}</h1><p>By our staff</p><p>About {0}</p></article>" + teaser
+    rows = [(i, f"http://h.example/{p}", page.format(t)) for i, (p, t) in enumerate([("a/1", "one"), ("a/2", "two"), ("b/1", "three")])]
+    rows += [(7, "http://copies.example/x", page.format("same")), (8, "http://copies.example/y", page.format("same")), (9, None, page.format("none"))]
+    got = texts(spark, rows)
+    assert {i: got[i] for i in range(3)} == {i: f"{t}\nBy our staff\nAbout {t}" for i, t in enumerate(["one", "two", "three"])}
+    assert got[7] == got[8] == "same\nBy our staff\nAbout same\nMost read\nTen tips"
+    assert got[9].endswith("Ten tips")
+
+
+def test_common_lines_are_a_longest_common_subsequence():
+    draw = random.Random(5)
+    for _ in range(200):
+        a, b = ([draw.choice("abcde") for _ in range(draw.randrange(25))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        kept = [x for x, k in zip(a, common_lines(a, b)) if k]
+        rest = iter(b)
+        assert len(kept) == best[-1][-1] and all(x in rest for x in kept)
