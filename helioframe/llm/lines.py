@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.llm.memory import tidy
 from helioframe.llm.staging import Stage
 from helioframe.session import ship_package
 from helioframe.sources.tables import read_table
@@ -182,7 +183,7 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
     own = F.xxhash64("text").alias("print")
     named = docs.filter("doc_id is not null and text is not null")
     sequences = stage.write(named.select("doc_id", own, line_hashes(F.col("text")).alias("lines"), F.transform(F.split("text", "\n", -1), lambda x: F.char_length(x)).alias("sizes")))
-    blocks = sequences.mapInArrow(_blocks(cfg.least_chars), "doc_id long, print long, block long, low int, high int")
+    blocks = sequences.mapInArrow(tidy(_blocks(cfg.least_chars)), "doc_id long, print long, block long, low int, high int")
     shared = stage.write(blocks.groupBy("block").agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("last > first").drop("last"))
     hits = stage.write(blocks.join(shared, "block").filter("doc_id > first").select("doc_id", "print", F.sequence("low", F.col("high") - 1).alias("cut"), "first", "n"))
 
@@ -195,7 +196,7 @@ def remove_shared_lines(docs: DataFrame, cfg: LineDedup = LineDedup()) -> DataFr
         .join(earlier, ["first", "copy"])
         .select("doc_id", "print", "later_lines", "earlier_lines")
     )
-    aligned = sides.mapInArrow(_shared_positions, "doc_id long, print long, cut array<int>")
+    aligned = sides.mapInArrow(tidy(_shared_positions), "doc_id long, print long, cut array<int>")
     cuts = stage.finish(common.union(aligned).groupBy("doc_id", "print").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("_cut")))
 
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_cut", i))

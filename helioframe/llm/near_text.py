@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from helioframe.llm.components import connected_components
 from helioframe.llm.groups import in_tiles, smallest_reachable, whole_groups
+from helioframe.llm.memory import tidy
 from helioframe.llm.staging import Stage
 from helioframe.llm.wordhash import U, binary_column, list_column, mix, ngrams, slices, words_of
 from helioframe.session import ship_package
@@ -210,7 +211,7 @@ def near_duplicates(docs: DataFrame, cfg: NearDedup = NearDedup()) -> DataFrame:
     ship_package(spark)
     stage = Stage(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketch = stage.write(texts.mapInArrow(sketches(cfg), SKETCH))
+    sketch = stage.write(texts.mapInArrow(tidy(sketches(cfg)), SKETCH))
     named = sketch.filter("doc_id is not null and n_shingles > 0")
     classes = stage.write(named.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("first_id")))
     firsts = stage.write(
@@ -229,7 +230,7 @@ def near_duplicates(docs: DataFrame, cfg: NearDedup = NearDedup()) -> DataFrame:
     )
     members = stage.write(banded.join(shared, "key")).join(firsts.select("doc_id", "minima"), "doc_id")
     tiles = in_tiles(members, "key", "n", F.col("doc_id"), 4 * cfg.block_rows).select("tile", "doc_id", "minima")
-    likely = _in_tile_order(tiles).mapInArrow(_links(cfg, alike_signatures(cfg)), "a long, b long")
+    likely = _in_tile_order(tiles).mapInArrow(tidy(_links(cfg, alike_signatures(cfg))), "a long, b long")
     found = connected_components(likely, stage)
 
     roots = found.select(F.col("component").alias("node"), "component").distinct()
@@ -238,9 +239,9 @@ def near_duplicates(docs: DataFrame, cfg: NearDedup = NearDedup()) -> DataFrame:
     cluster = stage.write(cluster.join(sizes, "cluster"))
     if cluster.count() <= cfg.broadcast_rows:
         cluster = F.broadcast(cluster)
-    sets = texts.join(cluster, "doc_id").mapInArrow(_with_sets(cfg), "doc_id long, cluster long, n long, shingles binary")
+    sets = texts.join(cluster, "doc_id").mapInArrow(tidy(_with_sets(cfg)), "doc_id long, cluster long, n long, shingles binary")
     tiles = in_tiles(sets, "cluster", "n", F.col("doc_id"), cfg.block_rows).select("tile", "doc_id", "shingles")
-    sure = _in_tile_order(tiles).mapInArrow(_links(cfg, alike_sets(cfg)), "a long, b long")
+    sure = _in_tile_order(tiles).mapInArrow(tidy(_links(cfg, alike_sets(cfg))), "a long, b long")
     joined = connected_components(sure, stage).withColumnRenamed("node", "first_id")
 
     ends = classes.join(joined, "first_id", "left").select("print_a", "print_b", F.coalesce("component", "first_id").alias("component_id"))

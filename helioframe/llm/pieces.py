@@ -151,14 +151,20 @@ class Pack:
 
     @classmethod
     def of(cls, texts: pa.RecordBatch, longest: int, rank: dict[str, int]) -> Pack:
-        parts = [_units(b.column("text"), longest, rank) for b in slices(texts, "text")]
-        hashes = [hash_spans(*part[:3]) for part in parts]
-        before = np.cumsum([0, *map(len, hashes)])
+        # Each slice first gives its own distinct units, so that only these are sorted and kept together.
+        hashes, found, numbers, firsts, low = [], [], [], [np.zeros(1, np.int64)], 0
+        for b in slices(texts, "text", 1 << 19):
+            data, start, end, first = _units(b.column("text"), longest, rank)
+            own, at, number = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
+            hashes.append(own)
+            found.append(_spans(data, start[at], end[at]))
+            numbers.append(number.astype(np.int32))
+            firsts.append(first[1:] + low)
+            low += len(start)
         hashed, at, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        first = np.concatenate([[0], *(part[3][1:] + low for part, low in zip(parts, before))])
-        mine = [np.flatnonzero((at >= low) & (at < high)) for low, high in zip(before[:-1], before[1:])]
-        found = [_spans(data, start[at[m] - low], end[at[m] - low]) for m, low, (data, start, end, _) in zip(mine, before, parts)]
-        return cls(hashed, pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate(mine)))), number, first)
+        before = np.cumsum([0, *map(len, hashes)])
+        number = np.concatenate([number[a:b].astype(np.int32)[own] for a, b, own in zip(before[:-1], before[1:], numbers)])
+        return cls(hashed, pa.concat_arrays(found).take(pa.array(at)), number, np.concatenate(firsts))
 
 
 def _ranks(pieces: Pieces) -> dict[str, int]:
