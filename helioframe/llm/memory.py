@@ -7,9 +7,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
+from helioframe.llm.wordhash import forget_powers
+
 
 def give_back() -> None:
     """Return freed memory to the system, so that a worker does not hold the peak of each stage it has served."""
+    forget_powers()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim:

@@ -35,19 +35,30 @@ class _Powers:
     """Powers of an odd base and of its inverse, grown as longer inputs come."""
 
     def __init__(self, base: int):
-        self.base, self.inverse, self.n = base, pow(base, -1, 2**64), 0
+        self.base, self.inverse = base, pow(base, -1, 2**64)
+        self.forget()
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > self.n:
-            self.n = max(n, 1 << 20)
+            self.n = max(n, min(1 << 20, 1 << (n - 1).bit_length()))
             self.up, self.down = powers(self.base, self.n), powers(self.inverse, self.n)
         return self.up[:n], self.down[:n]
 
+    def forget(self) -> None:
+        self.up = self.down = np.zeros(0, U)
+        self.n = 0
+
 
 _BYTE_POWERS = _Powers(_BASE)
 _WORD_POWERS = (_Powers(0xD1342543DE82EF95), _Powers(0xAF251AF3B0F025B5))
 
 
+def forget_powers() -> None:
+    """Free the tables of powers, up to 50 MB; they are made again in some milliseconds."""
+    for table in (_BYTE_POWERS, *_WORD_POWERS):
+        table.forget()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every input bit over all output bits."""
     x = x ^ (x >> U(33))
