@@ -50,6 +50,21 @@ def test_trailing_mean_needs_every_step_present(spark):
     assert got[7.0] == (6.0, (3 + 4 + 5 + 6) / 4)
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_means_take_what_lies_in_their_time_series_by_series(spark):
+    times = [T0 + timedelta(minutes=m) for m in (0, 15, 20, 30, 45)]
+    rows = [(1, k, t, v) for k in ("a", "b") for t, v in zip(times, (1.0, None, 3.0, 5.0, 9.0))]
+    df = spark.createDataFrame([*rows, (1, "c", times[4], 7.0)], "site_id long, k string, period_end timestamp, x double")
+    out = time_windows(df, ["site_id", "k"], "period_end", [("x", 1, "lag")], [("x", 2, "mean")], 900, 7 * 86400)
+    got = {(r["k"], r["x"]): (r["lag"], r["mean"]) for r in out.collect()}
+    assert got["a", 5.0] == got["b", 5.0] == got["c", 7.0] == (None, None)
+    assert got["a", 9.0] == got["b", 9.0] == (5.0, 4.0)
+    assert "Window" not in plan(out)  # no frame per lag and mean
+
+
 def test_windows_agree_across_chunk_borders(spark):
     rows = [(1, t, float(i)) for i, t in enumerate(grid(500))]
     df = spark.createDataFrame(rows, "site_id long, period_end timestamp, x double")
