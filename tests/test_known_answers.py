@@ -65,6 +65,13 @@ def test_means_take_what_lies_in_their_time_series_by_series(spark):
     assert "Window" not in plan(out)  # no frame per lag and mean
 
 
+def test_clear_sky_takes_each_term_once(spark):
+    sites = spark.createDataFrame([(1, 47.0, 8.0, 400.0, 3.0)], "site_id long, latitude double, longitude double, altitude_m double, linke_turbidity double")
+    sky = features.clear_sky_at(spark.createDataFrame([(1, T0)], "site_id long, period_end timestamp"), sites)
+    assert plan(sky).count("ACOS(") == 1
+    assert [sky.first()[c] for c in ("cs_ghi", "cs_dni", "cs_dhi")] == [0.0, 0.0, 0.0]
+
+
 def test_windows_agree_across_chunk_borders(spark):
     rows = [(1, t, float(i)) for i, t in enumerate(grid(500))]
     df = spark.createDataFrame(rows, "site_id long, period_end timestamp, x double")
