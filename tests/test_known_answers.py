@@ -9,8 +9,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from helioframe.config import FoldConfig, MonitorConfig, SequenceConfig, SplitConfig
-from helioframe.operators import alerts, evaluation, features, monitoring, registry, splits
+from helioframe.config import FoldConfig, MonitorConfig, SequenceConfig, SplitConfig, feature_columns
+from helioframe.operators import alerts, datasets, evaluation, features, monitoring, registry, splits, stored_models
 from helioframe.operators.windows import time_windows, with_positions
 
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -72,6 +72,24 @@ def test_clear_sky_takes_each_term_once(spark):
     assert [sky.first()[c] for c in ("cs_ghi", "cs_dni", "cs_dhi")] == [0.0, 0.0, 0.0]
 
 
+def test_sequence_windows_of_some_anchors_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(1, t) for t in grid(40)], "site_id long, period_end timestamp")
+    table = rows.select("*", *[F.lit(1.0).alias(c) for c in feature_columns() if c != "period_end"])
+    some = rows.filter(F.minute("period_end") == 0)
+    got = datasets.sequence_windows(table, anchors=some)
+    want = datasets.sequence_windows(table).join(some.withColumnRenamed("period_end", "anchor"), ["site_id", "anchor"], "left_semi")
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect()) and got.count() == 3
+    assert "Join" not in plan(got).split("Window")[0]
+
+
+def test_trees_find_their_inputs_in_the_order_of_the_rows(spark):
+    rows = spark.createDataFrame([(1, T0, [1.0, 9.0])], "site_id long, period_end timestamp, inputs array<double>")
+    kinds = "site_id long, inputs array<string>, target string, horizon int, feature array<string>, threshold array<double>, low array<int>, high array<int>, leaf array<double>"
+    tree = spark.createDataFrame([(1, ["b", "a"], "ghi", 1, ["b", "", ""], [5.0, 0.0, 0.0], [1, -1, -1], [2, -1, -1], [0.0, 10.0, 20.0])], kinds)
+    got = stored_models.score_by_trees(rows, tree, "period_end", "timestamp", "period_end", 86400, ["a", "b"])
+    assert [r["y_pred"] for r in got.collect()] == [20.0]
+
+
 def test_windows_agree_across_chunk_borders(spark):
     rows = [(1, t, float(i)) for i, t in enumerate(grid(500))]
     df = spark.createDataFrame(rows, "site_id long, period_end timestamp, x double")
