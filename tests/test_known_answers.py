@@ -315,6 +315,24 @@ def test_a_tree_takes_the_best_split_of_each_node():
     assert tree(x).tolist() == y.tolist()
 
 
+def test_nodes_of_a_level_split_as_if_each_stood_alone():
+    import numpy as np
+
+    from helioframe.operators import trees
+
+    rnd = np.random.default_rng(5)
+    gradients, rows, size, l2 = rnd.integers(-50, 50, (9, 3, 8)), rnd.integers(0, 6, (9, 3, 8)), 1024.0, 0.5
+    gradients[:, 1:, -1] += gradients[:, :1].sum(2) - gradients[:, 1:].sum(2)
+    rows[:, :, -1] += rows.sum(2).max(1)[:, None] - rows.sum(2)
+    at, gain, g_low, n_low = trees.best_splits(gradients * size + rows, size, l2)
+    for i in range(9):
+        g, n = gradients[i].cumsum(1), rows[i].cumsum(1)
+        score = g**2 / (n + l2) + (g[:, -1:] - g) ** 2 / (n[:, -1:] - n + l2)
+        best = score.argmax()
+        assert (at[i], g_low[i], n_low[i]) == (best, g.flat[best], n.flat[best])
+        assert math.isclose(gain[i], score.max() - g[0, -1] ** 2 / (n[0, -1] + l2), rel_tol=1e-9)
+
+
 def test_one_weight_sums_gradients_and_rows_exactly():
     import numpy as np
 
