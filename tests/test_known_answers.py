@@ -82,6 +82,20 @@ def test_sequence_windows_of_some_anchors_are_not_shuffled(spark):
     assert "Join" not in plan(got).split("Window")[0]
 
 
+def test_sequence_windows_come_straight_from_the_readings(spark, tmp_path):
+    from helioframe.plans import featurejobs
+    from helioframe.sources.readings import READINGS_SCHEMA
+
+    rows = [(1, "a.csv", i, t.strftime("%Y-%m-%dT%H:%M:%SZ"), "PT15M", *[50.0] * 9) for i, t in enumerate(grid(60))]
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(str(tmp_path / "readings.parquet"))
+    site = "site_id long, latitude double, longitude double, altitude_m double, linke_turbidity double"
+    spark.createDataFrame([(1, 47.0, 8.0, 400.0, 3.0)], site).write.parquet(str(tmp_path / "sites.parquet"))
+    got = featurejobs.sequence_windows(spark, str(tmp_path))
+    # 12 steps until features are complete, 23 more for a window, 4 after it for the labels.
+    assert got.count() == 60 - 12 - 23 - 4
+    assert {path.split("/")[-2] for path in got.inputFiles()} == {"readings.parquet", "sites.parquet"}
+
+
 def test_trees_find_their_inputs_in_the_order_of_the_rows(spark):
     rows = spark.createDataFrame([(1, T0, [1.0, 9.0])], "site_id long, period_end timestamp, inputs array<double>")
     kinds = "site_id long, inputs array<string>, target string, horizon int, feature array<string>, threshold array<double>, low array<int>, high array<int>, leaf array<double>"
